@@ -11,8 +11,10 @@ from pitchlake.functions import (
 from pitchlake.operators.enrich import broadcast_if_small, league_names
 from pitchlake.sources.raw_files import match_count
 
-_NULL_ENVELOPE = (F.col("competition_code").isNull() & F.col("extraction_date").isNull()
-                  & F.col("season").isNull() & F.col("matches").isNull())
+def null_envelope():
+    """True for a row read from an unreadable file: every envelope field NULL."""
+    return (F.col("competition_code").isNull() & F.col("extraction_date").isNull()
+            & F.col("season").isNull() & F.col("matches").isNull())
 
 # Reason codes of a raw match row that cannot enter silver, in reporting order.
 REASONS = ("id_missing", "id_out_of_range", "kickoff_invalid", "status_missing", "team_missing")
@@ -42,7 +44,7 @@ def file_quality_report(envelopes: DataFrame, leagues: DataFrame) -> DataFrame:
     env = envelopes.join(known, "competition_code", "left")
     per_env = env.select(
         "source_file",
-        F.when(_NULL_ENVELOPE, 1).otherwise(0).alias("_null"),
+        F.when(null_envelope(), 1).otherwise(0).alias("_null"),
         match_count("matches").alias("_matches"),
         F.size(F.filter(F.coalesce("matches", F.array()), lambda x: x.getField("id").isNull())).alias("_null_ids"),
         F.size(F.filter(F.coalesce("matches", F.array()), lambda x: x.getField("id").isNotNull()

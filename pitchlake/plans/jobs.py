@@ -600,7 +600,7 @@ def medallion_run(spark, tables_dir, day=DEFAULT_DAY, run_ts=DEFAULT_RUN_TS):
 
 
 def backfill_days(spark, tables_dir, first="2024-01-01", last="2024-06-30", run_ts=DEFAULT_RUN_TS):
-    lake = _seeded_lake(spark, tables_dir, "backfill", silver=True, gold=False)
+    lake = _seeded_lake(spark, tables_dir, "backfill", silver=True, gold=True)
     medallion.backfill_days(spark, raw_envelopes(spark, tables_dir), _leagues(spark, tables_dir),
                             lake, first, last, run_ts)
     out = sinks.read_back(spark, lake.silver)

@@ -120,15 +120,18 @@ def append_new_files(spark: SparkSession, bronze_path: str, envelopes: DataFrame
 
 # silver
 
-def silver_rows(flat: DataFrame, leagues: DataFrame, run_ts, extra=()) -> DataFrame:
-    """Latest candidate row per match_id, enriched, in silver column order (then ``extra``)."""
+def silver_rows(flat: DataFrame, leagues: DataFrame, run_ts, extra=(), per_day: bool = False) -> DataFrame:
+    """Latest candidate row per match_id, enriched, in silver column order (then ``extra``).
+
+    With ``per_day``, one row per (match_day, match_id): each day's own batch.
+    """
     latest = latest_per_key(
         silver_candidates(flat).select(
             "match_id", "snapshot_ts", "source_file", "pos", "competition_code", "season",
             "match_timestamp_utc", "match_timestamp_br", "match_time", "status", "home_team",
             "away_team", "score_home", "score_away", "logo_home", "logo_away", "match_day",
             *extra),
-        "match_id", ["snapshot_ts", "source_file", "pos"])
+        ["match_day", "match_id"] if per_day else "match_id", ["snapshot_ts", "source_file", "pos"])
     enriched = league_enrich(latest, leagues)
     return enriched.select(*[
         instant(run_ts).alias(c) if c == "ingestion_ts" else F.col(c)
@@ -149,7 +152,8 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
         return [r[0] for r in batch.select("match_day").distinct().collect()]
     cols = target.columns
     src = batch.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
-    keys = broadcast_if_small(src.select("match_id", F.col("snapshot_ts").alias("_new_ts")))
+    # The batch side is small; adaptive execution broadcasts it once its real size is known.
+    keys = src.select("match_id")
     stored = (target.select("match_id", F.col("match_day").alias("_old_day"),
                             F.col("snapshot_ts").alias("_old_ts"))
               .join(keys, "match_id", "left_semi"))
@@ -232,8 +236,48 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
 
 
 def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
-                  lake: Lakehouse, first, last, run_ts) -> list[RunReport]:
-    """Run :func:`medallion_run` for every day from ``first`` to ``last``, in date order."""
+                  lake: Lakehouse, first, last, run_ts) -> RunReport:
+    """Reprocess the business days ``first`` to ``last`` as daily runs in date order would.
+
+    The daily runs compose into one pass, so the range is processed at once:
+
+    * each day's gold is the aggregate of that day's own batch (its files'
+      latest rows per match whose local kick-off is that day), independent of
+      silver, so all days are computed together (latest per (day, match)) and
+      every day that has a file is replaced, cleared when its batch is empty;
+    * a guarded upsert keeps, per match, the newest snapshot among the stored
+      row and all applied rows, with ties going to the newer run; candidates
+      of different days never tie (their stamps lie on different days), so the
+      result of the ordered runs is one guarded upsert of each match's newest
+      candidate in the range;
+    * bronze receives each file of the range once.
+
+    :func:`backfill_days_in_order` runs the days one by one and gives the same tables.
+    """
+    first, last = as_date(first), as_date(last)
+    report = RunReport(day=last)
+    in_range = envelopes.filter(stamp_day("source_file").between(F.lit(first), F.lit(last)))
+    days = sorted(r[0] for r in in_range.select(stamp_day("source_file").alias("d"))
+                  .distinct().collect())
+    if not days:
+        report.notes.append("no raw file in the range; nothing changed")
+        return report
+    report.has_files = True
+    report.files_appended = append_new_files(spark, lake.bronze, in_range, run_ts)
+    flat = flat_matches(in_range)
+    counts = id_drop_counts(flat.filter(F.col("match_day") == F.col("file_day"))).first()
+    report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
+    per_day = silver_rows(flat, leagues, run_ts, per_day=True).checkpoint()
+    newest = latest_per_key(per_day, "match_id", ["snapshot_ts"])
+    upsert_silver(spark, lake.silver, newest, guard=True)
+    gold = daily_league_stats(per_day).select(*schemas.GOLD_COLUMNS)
+    sinks.replace_partitions(spark, gold, lake.gold, "match_day", days)
+    return report
+
+
+def backfill_days_in_order(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
+                           lake: Lakehouse, first, last, run_ts) -> list[RunReport]:
+    """Run :func:`medallion_run` for every day from ``first`` to ``last``, one after the other."""
     day, last = as_date(first), as_date(last)
     reports = []
     while day <= last:

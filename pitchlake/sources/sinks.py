@@ -103,10 +103,11 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
             "_outside", ~F.coalesce(F.col(partition_col).isin(*allowed), F.lit(False)))
         compact_write(checked, staging, partition_col, mode="errorifexists")
         staged = spark.read.schema(checked.schema).parquet(staging)
-        if staged.filter("_outside").limit(1).count() > 0:
+        summary = staged.groupBy(partition_col).agg(F.max("_outside").alias("_outside")).collect()
+        if any(r["_outside"] for r in summary):
             raise ValueError(f"rows outside the replaced {partition_col} values")
         staged = staged.drop("_outside").select(*df.columns)
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        present = {r[0] for r in summary}
         if present:
             (staged.repartition(partition_col).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
