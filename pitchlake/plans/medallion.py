@@ -148,8 +148,10 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
     """
     target = read_if_exists(spark, path)
     if target is None:
-        sinks.compact_write(batch, path, "match_day", mode="errorifexists")
-        return [r[0] for r in batch.select("match_day").distinct().collect()]
+        days = [r[0] for r in batch.select("match_day").distinct().collect()]
+        if days:
+            sinks.compact_write(batch, path, "match_day", mode="overwrite")
+        return days
     cols = target.columns
     src = batch.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
     # The batch side is small; adaptive execution broadcasts it once its real size is known.

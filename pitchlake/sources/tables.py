@@ -11,12 +11,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def is_missing_path(error: AnalysisException) -> bool:
-    return error.getCondition() == "PATH_NOT_FOUND"
+    """A missing location, or one that holds no data file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None,
                    fmt: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, or ``None`` when the location does not exist.
+    """The table at ``path``, or ``None`` when the location does not exist (or has no file).
 
     Only a missing location is tolerated; any other read failure is raised.
     """
