@@ -39,6 +39,9 @@ def league_enrich(df: DataFrame, leagues: DataFrame) -> DataFrame:
     """Left join on the exact competition code; unknown and NULL codes get a NULL name.
 
     The dimension has one row per code, so the join never adds or drops rows.
+    Its size is bounded on the input table, which the per-code dimension can
+    only shrink.
     """
-    dim = broadcast_if_small(league_names(leagues))
-    return df.join(dim, on="competition_code", how="left")
+    dim = league_names(leagues)
+    small = leagues.limit(config.BROADCAST_MAX_ROWS + 1).count() <= config.BROADCAST_MAX_ROWS
+    return df.join(F.broadcast(dim) if small else dim, on="competition_code", how="left")

@@ -28,9 +28,7 @@ from pitchlake.plans import ingest, medallion
 from pitchlake.plans.medallion import Lakehouse
 from pitchlake.session import work_dir
 from pitchlake.sources import sinks
-from pitchlake.sources.raw_files import (
-    conform_envelopes, land_raw_json, match_count, raw_day_scan, read_raw_json,
-)
+from pitchlake.sources.raw_files import land_raw_json, match_count, raw_day_scan, read_raw_json
 from pitchlake.sources.tables import read_if_exists, read_table
 
 DEFAULT_DAY = "2024-03-15"
@@ -55,8 +53,8 @@ ORDER BY match_day DESC
 # inputs
 
 def raw_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed envelopes projected onto the declared schema."""
-    return conform_envelopes(read_table(spark, tables_dir, "raw_envelopes"))
+    """The landed envelopes read with the declared schema (undeclared fields dropped in the scan)."""
+    return read_table(spark, tables_dir, "raw_envelopes", schemas.RAW_TABLE)
 
 
 def _flat(spark, tables_dir):
@@ -355,8 +353,7 @@ def late_result_audit(spark, tables_dir):
     j = n.join(k, "match_id", "left")
     same = (F.col("k.status").eqNullSafe(F.col("n.status"))
             & F.col("k.score_home").eqNullSafe(F.col("n.score_home"))
-            & F.col("k.score_away").eqNullSafe(F.col("n.score_away"))
-            & F.col("k.match_id").isNotNull())
+            & F.col("k.score_away").eqNullSafe(F.col("n.score_away")))
     return j.filter((F.col("n.file_day") > F.col("n.match_day")) & ~same).select(
         "match_id",
         F.col("k.status").alias("kept_status"), F.col("k.score_home").alias("kept_score_home"),

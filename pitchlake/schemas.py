@@ -43,6 +43,10 @@ ENVELOPE = T.StructType([
 
 ENVELOPE_FIELDS = [f.name for f in ENVELOPE.fields]
 
+# A stored table of landed envelopes: the origin file plus the declared fields.
+# Reading Parquet with this schema drops undeclared nested fields in the scan.
+RAW_TABLE = T.StructType([T.StructField("source_file", T.StringType())] + ENVELOPE.fields)
+
 # Silver: one row per match_id, current state; partitioned by match_day.
 SILVER_COLUMNS = [
     "match_id", "competition_code", "season", "match_timestamp_utc",

@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``, optionally with a read schema.
+
+    A read schema may leave out nested fields: Parquet then skips them.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def is_missing_path(error: AnalysisException) -> bool:
