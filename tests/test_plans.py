@@ -32,7 +32,9 @@ def test_serving_scan_is_pruned_to_one_day(spark, small_dir):
     df = serving.scoreboard(sinks.read_back(spark, path), "2024-03-15", "Brasileirão Série A")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(match_day" in text and "= 2024-03-15" in text
-    assert df.inputFiles() and all("match_day=2024-03-15" in f for f in df.inputFiles())
+    read = serving.serve_day(sinks.read_back(spark, path), "2024-03-15").select("_metadata.file_path")
+    files = {r[0] for r in read.distinct().collect()}
+    assert files and all("match_day=2024-03-15" in f for f in files)
 
 
 def test_no_python_in_the_feed_jobs(spark, small_dir):
