@@ -36,8 +36,13 @@ def flatten_match(match_rows: DataFrame) -> DataFrame:
     m = F.col("match")
     kickoff = parse_kickoff(m.getField("utcDate"))
     local = to_local_time(kickoff)
-    carry = [c for c in match_rows.columns if c not in ("match", "pos", "source_file",
-                                                        "competition_code", "season")]
+    have = match_rows.columns
+    stamp_cols = [
+        (F.col("snapshot_ts") if "snapshot_ts" in have else snapshot_ts("source_file")).alias("snapshot_ts"),
+        (F.col("file_day") if "file_day" in have else stamp_day("source_file")).alias("file_day"),
+    ]
+    carry = [c for c in have if c not in ("match", "pos", "source_file", "competition_code",
+                                          "season", "snapshot_ts", "file_day")]
     return match_rows.select(
         "source_file", "competition_code", "season",
         cast_match_id(m.getField("id")).alias("match_id"),
@@ -53,16 +58,21 @@ def flatten_match(match_rows: DataFrame) -> DataFrame:
         m.getField("awayTeam").getField("crest").alias("logo_away"),
         m.getField("id").alias("id"),
         "pos",
-        snapshot_ts("source_file").alias("snapshot_ts"),
-        stamp_day("source_file").alias("file_day"),
+        *stamp_cols,
         F.to_date(local).alias("match_day"),
         *carry,
     )
 
 
+def with_stamp(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with their file's ``snapshot_ts`` and ``file_day``, computed once per envelope."""
+    return envelopes.withColumn("snapshot_ts", snapshot_ts("source_file")) \
+        .withColumn("file_day", stamp_day("source_file"))
+
+
 def flat_matches(envelopes: DataFrame) -> DataFrame:
-    """:func:`explode_matches` followed by :func:`flatten_match`."""
-    return flatten_match(explode_matches(envelopes))
+    """:func:`explode_matches` followed by :func:`flatten_match` (file stamp read per envelope)."""
+    return flatten_match(explode_matches(with_stamp(envelopes)))
 
 
 def local_day_filter(flat: DataFrame, day) -> DataFrame:

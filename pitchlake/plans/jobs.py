@@ -23,13 +23,13 @@ from pitchlake.operators.latest import latest_per_key
 from pitchlake.operators.matches import (
     FLAT_COLUMNS, explode_matches, flat_matches, flatten_match, local_day_filter,
 )
-from pitchlake.operators.merge import upsert, upsert_evolving
+from pitchlake.operators.merge import upsert_evolving
 from pitchlake.plans import ingest, medallion
 from pitchlake.plans.medallion import Lakehouse
 from pitchlake.session import work_dir
 from pitchlake.sources import sinks
 from pitchlake.sources.raw_files import land_raw_json, match_count, raw_day_scan, read_raw_json
-from pitchlake.sources.tables import read_if_exists, read_table
+from pitchlake.sources.tables import read_if_exists, read_table, spread
 
 DEFAULT_DAY = "2024-03-15"
 DEFAULT_LEAGUE = "Brasileirão Série A"
@@ -54,7 +54,7 @@ ORDER BY match_day DESC
 
 def raw_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed envelopes read with the declared schema (undeclared fields dropped in the scan)."""
-    return read_table(spark, tables_dir, "raw_envelopes", schemas.RAW_TABLE)
+    return spread(read_table(spark, tables_dir, "raw_envelopes", schemas.RAW_TABLE))
 
 
 def _flat(spark, tables_dir):
@@ -535,12 +535,14 @@ def create_if_absent(spark, tables_dir, day=DEFAULT_DAY):
 
 
 def merge_upsert(spark, tables_dir, day=DEFAULT_DAY):
-    """Upsert one day's batch into the stored match table (source wins, nothing deleted)."""
+    """Upsert one day's batch into the stored match table (source wins, nothing deleted).
+
+    Only the day partitions that the batch's keys leave or enter are rewritten,
+    through a staging copy.
+    """
     lake = _seeded_lake(spark, tables_dir, "merge")
-    batch = _day_batch(spark, tables_dir, day)
-    target = sinks.read_back(spark, lake.silver)
-    merged = upsert(target, batch, "match_id")
-    sinks.overwrite_staged(spark, merged, lake.silver, "match_day")
+    batch = _day_batch(spark, tables_dir, day).checkpoint()
+    medallion.upsert_silver(spark, lake.silver, batch, guard=False)
     return sinks.read_back(spark, lake.silver).select(*schemas.SILVER_COLUMNS)
 
 

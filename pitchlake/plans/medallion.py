@@ -165,7 +165,7 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
     applied = applied.persist()
     try:
         days = _days_of(applied)
-        part = target.filter(F.col("match_day").isin(*days))
+        part = target.filter(F.col("match_day").isin(*days)).persist()
         data_cols = [c for c in cols if c != "ingestion_ts"]
         changed = applied.select(*data_cols).subtract(part.select(*data_cols)).select("match_id")
         applied_changed = applied.join(changed, "match_id", "left_semi").persist()
@@ -173,13 +173,14 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
             days = _days_of(applied_changed)
             if not days:
                 return []
-            rewritten = (target.filter(F.col("match_day").isin(*days))
+            rewritten = (part.filter(F.col("match_day").isin(*days))
                          .join(applied_changed.select("match_id"), "match_id", "left_anti")
                          .unionByName(applied_changed.select(*cols)))
             sinks.replace_partitions(spark, rewritten, path, "match_day", days)
             return days
         finally:
             applied_changed.unpersist()
+            part.unpersist()
     finally:
         applied.unpersist()
 

@@ -11,12 +11,14 @@ Reading recovers ``source_file`` from that folder, or from the file name when
 files were landed by another writer under their natural names.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlake import config, schemas
 from pitchlake.functions import json_encode, stamp_day
+from pitchlake.sources.tables import is_missing_path
 
 _STAMP_IN_PATH = r"(?:snapshot=|matches_data_)(\d{8}_\d{6})"
 
@@ -77,6 +79,30 @@ def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
                      *schemas.ENVELOPE_FIELDS)
 
 
+def read_raw_day(spark: SparkSession, path: str, day) -> DataFrame:
+    """Read only the raw files stamped on business day ``day`` (a path glob, no full listing).
+
+    Both layouts are matched: ``snapshot=<yyyyMMdd>_*`` folders written by
+    :func:`land_raw_json`, and ``matches_data_<yyyyMMdd>_*.json`` files. A day
+    without files gives an empty DataFrame; any other read failure is raised.
+    """
+    stamp = str(day).replace("-", "")[:8]
+    base = path.rstrip("/")
+    found = []
+    for pattern in (f"{base}/snapshot={stamp}_*", f"{base}/matches_data_{stamp}_*.json"):
+        try:
+            found.append(read_raw_json(spark, pattern))
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+    if not found:
+        return spark.createDataFrame([], schemas.RAW_TABLE)
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def raw_day_scan(envelopes: DataFrame, day) -> DataFrame:
     """Envelopes of the files stamped on business day ``day``, processed before or not."""
     return envelopes.filter(stamp_day("source_file") == F.lit(day).cast("date"))

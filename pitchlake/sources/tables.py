@@ -39,3 +39,17 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return read_if_exists(spark, path) is not None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that splits into fewer tasks than the cluster has cores.
+
+    Parquet splits only at row-group boundaries, so a file written as one row
+    group is read by one task however many cores there are; the per-match
+    parsing that follows then runs on one core. A round-robin repartition fixes
+    that. A large input already splits into many tasks and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

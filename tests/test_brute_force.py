@@ -42,3 +42,13 @@ def test_forecast_beats_the_league_average_on_held_out_matches(spark, small_dir)
               + (F.col("expected_away_goals") - F.col("score_away")) ** 2).alias("model"),
         F.avg((F.col("bh") - F.col("score_home")) ** 2 + (F.col("ba") - F.col("score_away")) ** 2).alias("base")).first()
     assert scored.model is not None and scored.model <= scored.base * 1.10
+
+
+def test_partition_scoped_upsert_equals_the_whole_table_merge(spark, small_dir):
+    from pitchlake.operators.merge import upsert
+    from pitchlake.sources.tables import read_table
+    got = jobs.merge_upsert(spark, small_dir).drop("ingestion_ts")
+    target = read_table(spark, small_dir, "match_state")
+    want = upsert(target, jobs._day_batch(spark, small_dir, jobs.DEFAULT_DAY), "match_id").drop("ingestion_ts")
+    assert got.count() == want.count() == got.select("match_id").distinct().count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

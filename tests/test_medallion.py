@@ -180,3 +180,12 @@ def test_backfill_equals_runs_in_order(spark, leagues):
         a = sinks.read_back(spark, getattr(first, table)).drop("ingestion_ts")
         b = sinks.read_back(spark, getattr(second, table)).drop("ingestion_ts")
         assert spark_rows(a) == spark_rows(b), table
+
+
+def test_day_reader_reads_only_the_days_files(spark, lake):
+    from pitchlake.sources.raw_files import read_raw_day
+    write_files(raw_dir(lake), list(FILES))
+    day = read_raw_day(spark, raw_dir(lake), DAY)
+    assert {r.source_file for r in day.select("source_file").distinct().collect()} == {
+        "raw/matches_data_20240510_050000.json", "raw/matches_data_20240510_200000.json"}
+    assert read_raw_day(spark, raw_dir(lake), "2024-05-12").count() == 0

@@ -15,7 +15,7 @@ def plan(df) -> str:
 def test_daily_stats_broadcasts_the_dimension_and_combines_map_side(spark, small_dir):
     text = plan(jobs.daily_league_stats(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
-    assert "partial_max" in text          # latest-per-key reduced before its shuffle
+    assert "WindowGroupLimit" in text and "Partial" in text   # latest-per-key reduced before its shuffle
     assert "partial_count" in text        # statistics reduced before their shuffle
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
 
