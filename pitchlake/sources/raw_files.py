@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pitchlake import config, schemas
 from pitchlake.functions import json_encode, stamp_day
+from pitchlake.sources.sinks import by_partition_value
 from pitchlake.sources.tables import is_missing_path
 
 _STAMP_IN_PATH = r"(?:snapshot=|matches_data_)(\d{8}_\d{6})"
@@ -137,5 +138,5 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
             .groupBy("snapshot")
             .agg(F.concat(F.lit("["), F.array_join(F.collect_list("envelope"), ","), F.lit("]"))
                  .alias("value")))
-    (docs.repartition("snapshot").write.mode(mode).partitionBy("snapshot")
+    (by_partition_value(docs, "snapshot").write.mode(mode).partitionBy("snapshot")
      .option("compression", "none").text(path))

@@ -58,13 +58,22 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+def by_partition_value(df: DataFrame, partition_col: str) -> DataFrame:
+    """Route every value of ``partition_col`` to exactly one of the cluster's tasks.
+
+    The explicit task count keeps adaptive execution from merging the (often
+    tiny) shuffle into one task, so many partitions are still written in parallel.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
+
+
 def compact_write(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_col`` with exactly one file per partition.
 
     Hash-repartitioning on the partition column sends each value to one task,
     so no global funnel (``coalesce(1)``) is needed.
     """
-    (df.repartition(partition_col).write.mode(mode)
+    (by_partition_value(df, partition_col).write.mode(mode)
      .partitionBy(partition_col).parquet(path))
 
 
@@ -109,7 +118,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         staged = staged.drop("_outside").select(*df.columns)
         present = {r[0] for r in summary}
         if present:
-            (staged.repartition(partition_col).write.mode("overwrite")
+            (by_partition_value(staged, partition_col).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition_col).parquet(path))
         data_cols = [c for c in df.columns if c != partition_col]
