@@ -17,6 +17,9 @@ STAMP_FORMAT = "yyyyMMdd_HHmmss"
 KICKOFF_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 KICKOFF_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
+# Local (UTC-3) hours of the two scheduled polls: 08:00 and 23:00 UTC.
+SCHEDULED_POLL_HOURS = {"morning": 5, "evening": 20}
+
 # Competition codes fetched by the ingestion request, in request order.
 DEFAULT_COMPETITIONS = ("BSA", "CL", "2152")
 

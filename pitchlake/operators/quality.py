@@ -8,6 +8,7 @@ from pitchlake.functions import (
     business_day, fits_int32, is_json_object, is_valid_iso_date, json_matches, parse_kickoff,
     snapshot_ts, utc_date,
 )
+from pitchlake.functions import stamp_day as stamp_day_of
 from pitchlake.operators.enrich import broadcast_if_small, league_names
 from pitchlake.sources.raw_files import match_count
 
@@ -197,3 +198,21 @@ def gold_drift_check(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         F.coalesce("_sd", "_rd").alias("match_day"),
         "stored_matches", "recomputed_matches", "stored_goals", "recomputed_goals",
         "stored_avg", "recomputed_avg")
+
+
+def poll_coverage(envelopes: DataFrame) -> DataFrame:
+    """Per competition and business day: envelopes of the morning and evening scheduled
+    polls and of extra polls, and how many scheduled polls brought none.
+
+    A competition is judged only on the days it appears in some file, so no
+    competition x day grid is built.
+    """
+    hour = F.substring(F.regexp_extract("source_file", config.RAW_FILE_PATTERN, 1), 10, 2).cast("int")
+    rows = envelopes.filter(F.col("competition_code").isNotNull()).select(
+        "competition_code", stamp_day_of("source_file").alias("business_day"), hour.alias("_h"))
+    slots = config.SCHEDULED_POLL_HOURS
+    agg = rows.groupBy("competition_code", "business_day").agg(
+        *[F.count(F.when(F.col("_h") == h, 1)).alias(f"{name}_envelopes") for name, h in slots.items()],
+        F.count(F.when(~F.col("_h").isin(*slots.values()), 1)).alias("extra_envelopes"))
+    missing = sum((F.col(f"{name}_envelopes") == 0).cast("int") for name in slots)
+    return agg.withColumn("missing_scheduled", missing)

@@ -414,6 +414,12 @@ def season_mismatch_report(spark, tables_dir):
                                           _leagues(spark, tables_dir))
 
 
+def poll_coverage(spark, tables_dir):
+    """Which scheduled polls brought each competition's envelopes, per business day."""
+    return quality.poll_coverage(read_table(spark, tables_dir, "raw_envelopes").select(
+        "source_file", "competition_code"))
+
+
 def arrival_event_dedup(spark, tables_dir):
     e = read_table(spark, tables_dir, "file_events")
     return quality.data_file_events(e).select(
