@@ -570,7 +570,7 @@ def merge_schema_evolution(spark, tables_dir, day=DEFAULT_DAY):
 def replace_where(spark, tables_dir, day=DEFAULT_DAY):
     lake = _seeded_lake(spark, tables_dir, "replace", silver=False, gold=True)
     gold = stats.daily_league_stats(_day_batch(spark, tables_dir, day)).select(*schemas.GOLD_COLUMNS)
-    sinks.replace_day(spark, gold, lake.gold, day)
+    sinks.replace_day(spark, gold, lake.gold, day, staged=False)
     return sinks.read_back(spark, lake.gold).select(
         "match_day", "league_name", "total_matches", "total_goals", "avg_goals_match")
 

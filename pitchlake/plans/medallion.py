@@ -233,7 +233,7 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
     batch = silver_rows(flat, leagues, run_ts).checkpoint()
     upsert_silver(spark, lake.silver, batch, guard=True)
     gold = daily_league_stats(batch).select(*schemas.GOLD_COLUMNS)
-    sinks.replace_day(spark, gold, lake.gold, day)
+    sinks.replace_day(spark, gold, lake.gold, day, staged=False)    # computed from the batch only
     stored = sinks.read_back(spark, lake.gold)
     return stored.filter(F.col("match_day") == F.lit(day)).select(*schemas.GOLD_COLUMNS), report
 
@@ -274,7 +274,7 @@ def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
     newest = latest_per_key(per_day, "match_id", ["snapshot_ts"])
     upsert_silver(spark, lake.silver, newest, guard=True)
     gold = daily_league_stats(per_day).select(*schemas.GOLD_COLUMNS)
-    sinks.replace_partitions(spark, gold, lake.gold, "match_day", days)
+    sinks.replace_partitions(spark, gold, lake.gold, "match_day", days, staged=False)
     return report
 
 

@@ -96,37 +96,46 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str,
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
-                       values: list) -> None:
+                       values: list, staged: bool = True) -> None:
     """Replace the partitions ``values`` of the table at ``path`` with the rows of ``df``.
 
-    ``df`` may read the table. Rows must fall in ``values``; partitions in
-    ``values`` with no row in ``df`` are cleared. Other partitions are untouched.
+    Rows must fall in ``values`` (otherwise nothing is written and an error is
+    raised); partitions in ``values`` with no row in ``df`` are cleared; other
+    partitions are untouched. With ``staged`` (needed whenever ``df`` reads the
+    table itself) the rows go to a staging copy first; ``staged=False`` writes
+    them directly and is only for rows computed from other tables.
     """
     values = [as_partition_value(v) for v in values]
     if not values:
         return
     allowed = [F.lit(v) for v in values]
-    staging = _staging_path(path)
+    checked = df.withColumn(
+        "_outside", ~F.coalesce(F.col(partition_col).isin(*allowed), F.lit(False)))
+    staging = _staging_path(path) if staged else None
     try:
-        checked = df.withColumn(
-            "_outside", ~F.coalesce(F.col(partition_col).isin(*allowed), F.lit(False)))
-        compact_write(checked, staging, partition_col, mode="errorifexists")
-        staged = spark.read.schema(checked.schema).parquet(staging)
-        summary = staged.groupBy(partition_col).agg(F.max("_outside").alias("_outside")).collect()
+        if staged:
+            compact_write(checked, staging, partition_col, mode="errorifexists")
+            rows = spark.read.schema(checked.schema).parquet(staging)
+        else:
+            rows = checked.persist()
+        summary = rows.groupBy(partition_col).agg(F.max("_outside").alias("_outside")).collect()
         if any(r["_outside"] for r in summary):
             raise ValueError(f"rows outside the replaced {partition_col} values")
-        staged = staged.drop("_outside").select(*df.columns)
+        rows = rows.drop("_outside").select(*df.columns)
         present = {r[0] for r in summary}
         if present:
-            (by_partition_value(staged, partition_col).write.mode("overwrite")
+            (by_partition_value(rows, partition_col).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition_col).parquet(path))
         data_cols = [c for c in df.columns if c != partition_col]
         for value in values:
             if value not in present:
-                clear_partition(spark, staged.select(*data_cols), path, partition_col, value)
+                clear_partition(spark, rows.select(*data_cols), path, partition_col, value)
     finally:
-        _drop_own_dir(spark, staging)
+        if staged:
+            _drop_own_dir(spark, staging)
+        else:
+            checked.unpersist()
 
 
 def clear_partition(spark: SparkSession, like: DataFrame, path: str, partition_col: str, value) -> None:
@@ -135,13 +144,14 @@ def clear_partition(spark: SparkSession, like: DataFrame, path: str, partition_c
     empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={partition_literal(value)}")
 
 
-def replace_day(spark: SparkSession, batch: DataFrame, path: str, day, day_col: str = "match_day") -> None:
+def replace_day(spark: SparkSession, batch: DataFrame, path: str, day, day_col: str = "match_day",
+                staged: bool = True) -> None:
     """Replace one day of a day-partitioned table with ``batch`` (``INSERT OVERWRITE PARTITION``).
 
     The day is cleared even when ``batch`` is empty; a row of another day is an
     error and nothing is written. Every other day is left untouched.
     """
-    replace_partitions(spark, batch, path, day_col, [day])
+    replace_partitions(spark, batch, path, day_col, [day], staged=staged)
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:

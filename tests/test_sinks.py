@@ -39,24 +39,26 @@ def gold(spark, rows):
     return spark.createDataFrame(rows, "league_name string, match_day date, total_matches bigint")
 
 
-def test_replace_day_keeps_other_days_and_clears_on_empty(spark):
+@pytest.mark.parametrize("staged", [True, False])
+def test_replace_day_keeps_other_days_and_clears_on_empty(spark, staged):
     path = work_dir(spark, "test-gold")
     sinks.compact_write(gold(spark, [("A", D1, 1), (None, D1, 2), ("A", D2, 3)]), path, "match_day")
-    sinks.replace_day(spark, gold(spark, [("B", D1, 9), (None, D1, 4)]), path, D1)
+    sinks.replace_day(spark, gold(spark, [("B", D1, 9), (None, D1, 4)]), path, D1, staged=staged)
     got = sorted(spark_rows(sinks.read_back(spark, path).select("league_name", "match_day", "total_matches")), key=repr)
     assert got == sorted([("B", datetime.datetime(2024, 1, 1), 9), (None, datetime.datetime(2024, 1, 1), 4),
                           ("A", datetime.datetime(2024, 1, 2), 3)], key=repr)
-    sinks.replace_day(spark, gold(spark, []), path, D1)
+    sinks.replace_day(spark, gold(spark, []), path, D1, staged=staged)
     left = sinks.read_back(spark, path)
     assert left.filter(F.col("match_day") == D1).count() == 0
     assert left.filter(F.col("match_day") == D2).count() == 1
 
 
-def test_replace_day_rejects_rows_of_another_day(spark):
+@pytest.mark.parametrize("staged", [True, False])
+def test_replace_day_rejects_rows_of_another_day(spark, staged):
     path = work_dir(spark, "test-gold-reject")
     sinks.compact_write(gold(spark, [("A", D1, 1)]), path, "match_day")
     with pytest.raises(ValueError):
-        sinks.replace_day(spark, gold(spark, [("A", D2, 9)]), path, D1)
+        sinks.replace_day(spark, gold(spark, [("A", D2, 9)]), path, D1, staged=staged)
     assert sinks.read_back(spark, path).count() == 1
 
 
