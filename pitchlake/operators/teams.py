@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake import config
-from pitchlake.functions import match_goals, month_label
+from pitchlake.functions import match_day, match_goals, month_label
 
 
 def finished_matches(latest: DataFrame) -> DataFrame:
@@ -46,6 +46,30 @@ def team_standings(results: DataFrame) -> DataFrame:
                  F.sum(points).cast("bigint").alias("points")))
 
 
+def league_title_race(results: DataFrame) -> DataFrame:
+    """Cumulative points and the gap to the leader, per team and local day it played.
+
+    Points only grow, so the leader's total as of a day is the running maximum
+    of every team's cumulative points up to that day: no team x day grid is
+    built. The league-wide window holds one league season, bounded by its
+    fixture list rather than by the volume of the feed.
+    """
+    r = F.col("result")
+    points = (F.when(r == "W", config.POINTS_WIN).when(r == "D", config.POINTS_DRAW)
+              .otherwise(config.POINTS_LOSS))
+    daily = (results.withColumn("match_day", match_day(F.col("match_timestamp_utc")))
+             .groupBy("competition_code", "season", "team", "match_day")
+             .agg(F.sum(points).cast("bigint").alias("_day_points")))
+    team_w = (Window.partitionBy("competition_code", "season", "team").orderBy("match_day")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = daily.withColumn("points", F.sum("_day_points").over(team_w).cast("bigint"))
+    league_w = (Window.partitionBy("competition_code", "season").orderBy(F.unix_date("match_day"))
+                .rangeBetween(Window.unboundedPreceding, 0))
+    return (cum.withColumn("leader_points", F.max("points").over(league_w))
+            .select("competition_code", "season", "match_day", "team", "points", "leader_points",
+                    (F.col("leader_points") - F.col("points")).alias("gap")))
+
+
 def team_form(results: DataFrame, last: int = 5) -> DataFrame:
     """Last ``last`` results per (competition_code, team), most recent first, as W/D/L letters.
 

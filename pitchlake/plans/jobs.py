@@ -270,6 +270,11 @@ def team_standings(spark, tables_dir):
     return teams.team_standings(teams.team_results(_finished(spark, tables_dir)))
 
 
+def league_title_race(spark, tables_dir):
+    """Each team's points and gap to the leader after every local day it played."""
+    return teams.league_title_race(teams.team_results(_finished(spark, tables_dir)))
+
+
 def team_form(spark, tables_dir):
     return teams.team_form(teams.team_results(_finished(spark, tables_dir)))
 

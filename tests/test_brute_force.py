@@ -70,3 +70,25 @@ def test_poll_coverage_equals_counting_in_python(spark, odd_dir):
         counts[(r.competition_code, f"{m.group(1)}-{m.group(2)}-{m.group(3)}")][slot] += 1
     want = {k: (v[0], v[1], v[2], (v[0] == 0) + (v[1] == 0)) for k, v in counts.items()}
     assert got == want
+
+
+def test_title_race_equals_replaying_the_season_in_python(spark, odd_dir):
+    import collections
+    from pitchlake.operators import teams
+    results = teams.team_results(jobs._finished(spark, odd_dir)).withColumn(
+        "day", jobs.local_match_day(F.col("match_timestamp_utc"))).collect()
+    pts = {"W": 3, "D": 1, "L": 0}
+    day_points = collections.defaultdict(int)
+    for r in results:
+        day_points[(r.competition_code, r.season, r.team, r.day)] += pts[r.result]
+    cumulative = {}
+    for key in sorted(day_points, key=lambda k: (repr(k[:3]), k[3])):
+        prev = [v for (k2, v) in cumulative.items() if k2[:3] == key[:3]]
+        cumulative[key] = (max(prev) if prev else 0) + day_points[key]
+    want = {}
+    for key, p in cumulative.items():
+        leader = max(v for k2, v in cumulative.items() if k2[:2] == key[:2] and k2[3] <= key[3])
+        want[key] = (p, leader, leader - p)
+    got = {(r.competition_code, r.season, r.team, r.match_day): (r.points, r.leader_points, r.gap)
+           for r in jobs.league_title_race(spark, odd_dir).collect()}
+    assert got == want
