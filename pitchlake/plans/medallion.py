@@ -93,17 +93,19 @@ def bronze_rows(envelopes: DataFrame, run_ts) -> DataFrame:
     )
 
 
-def append_new_files(spark: SparkSession, bronze_path: str, envelopes: DataFrame, run_ts) -> int:
+def append_new_files(spark: SparkSession, bronze_path: str, envelopes: DataFrame, run_ts,
+                     days: list | None = None) -> int:
     """Append the envelopes of files not yet in bronze; returns how many files were new.
 
-    Only the partitions of the batch's business days are consulted, and only
-    their ``source_file`` column is read.
+    Only the partitions of the batch's business days (``days``, computed when
+    not given) are consulted, and only their ``source_file`` column is read.
     """
     rows = bronze_rows(envelopes, run_ts)
     files = rows.select("source_file", "business_day").distinct()
     existing = read_if_exists(spark, bronze_path)
     if existing is not None:
-        days = [r[0] for r in files.select("business_day").distinct().collect()]
+        if days is None:
+            days = [r[0] for r in files.select("business_day").distinct().collect()]
         present = (existing.filter(F.col("business_day").isin(*days))
                    .select("source_file").distinct())
         files = files.join(present, "source_file", "left_anti")
@@ -224,7 +226,7 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
         report.notes.append("no raw file for the day; nothing changed")
         return spark.createDataFrame([], gold_schema), report
     report.has_files = True
-    report.files_appended = append_new_files(spark, lake.bronze, day_envelopes, run_ts)
+    report.files_appended = append_new_files(spark, lake.bronze, day_envelopes, run_ts, [day])
 
     flat = flat_matches(day_envelopes).filter(F.col("match_day") == F.lit(day))
     counts = id_drop_counts(flat).first()
@@ -266,7 +268,7 @@ def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
         report.notes.append("no raw file in the range; nothing changed")
         return report
     report.has_files = True
-    report.files_appended = append_new_files(spark, lake.bronze, in_range, run_ts)
+    report.files_appended = append_new_files(spark, lake.bronze, in_range, run_ts, days)
     flat = flat_matches(in_range)
     counts = id_drop_counts(flat.filter(F.col("match_day") == F.col("file_day"))).first()
     report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
