@@ -31,7 +31,7 @@ def flatten_match(match_rows: DataFrame) -> DataFrame:
     Adds, besides :data:`FLAT_COLUMNS`: ``id`` (the raw 64-bit id), ``pos``,
     ``snapshot_ts`` (poll instant from the file name), ``file_day`` (the
     file's business day) and ``match_day`` (local kick-off date). A NULL parent
-    struct gives NULL leaves.
+    struct gives NULL leaves. The badge columns are left out when the envelopes were read without crests.
     """
     m = F.col("match")
     kickoff = parse_kickoff(m.getField("utcDate"))
@@ -41,6 +41,9 @@ def flatten_match(match_rows: DataFrame) -> DataFrame:
         (F.col("snapshot_ts") if "snapshot_ts" in have else snapshot_ts("source_file")).alias("snapshot_ts"),
         (F.col("file_day") if "file_day" in have else stamp_day("source_file")).alias("file_day"),
     ]
+    badges = [m.getField(side).getField("crest").alias(name)
+              for side, name in (("homeTeam", "logo_home"), ("awayTeam", "logo_away"))
+              if "crest" in match_rows.schema["match"].dataType[side].dataType.names]
     carry = [c for c in have if c not in ("match", "pos", "source_file", "competition_code",
                                           "season", "snapshot_ts", "file_day")]
     return match_rows.select(
@@ -54,8 +57,7 @@ def flatten_match(match_rows: DataFrame) -> DataFrame:
         m.getField("awayTeam").getField("name").alias("away_team"),
         m.getField("score").getField("fullTime").getField("home").alias("score_home"),
         m.getField("score").getField("fullTime").getField("away").alias("score_away"),
-        m.getField("homeTeam").getField("crest").alias("logo_home"),
-        m.getField("awayTeam").getField("crest").alias("logo_away"),
+        *badges,
         m.getField("id").alias("id"),
         "pos",
         *stamp_cols,

@@ -200,19 +200,23 @@ def gold_drift_check(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         "stored_avg", "recomputed_avg")
 
 
-def poll_coverage(envelopes: DataFrame) -> DataFrame:
+def poll_coverage(envelopes: DataFrame, responses: DataFrame) -> DataFrame:
     """Per competition and business day: envelopes of the morning and evening scheduled
     polls and of extra polls, and how many scheduled polls brought none.
 
-    A competition is judged only on the days it appears in some file, so no
-    competition x day grid is built.
+    A scheduled poll's file is stamped on the full hour; others of that hour are extra
+    polls. Days come from the requests as well as from the files, so that a day on
+    which every fetch of a competition failed has a row too.
     """
-    hour = F.substring(F.regexp_extract("source_file", config.RAW_FILE_PATTERN, 1), 10, 2).cast("int")
-    rows = envelopes.filter(F.col("competition_code").isNotNull()).select(
-        "competition_code", stamp_day_of("source_file").alias("business_day"), hour.alias("_h"))
-    slots = config.SCHEDULED_POLL_HOURS
-    agg = rows.groupBy("competition_code", "business_day").agg(
-        *[F.count(F.when(F.col("_h") == h, 1)).alias(f"{name}_envelopes") for name, h in slots.items()],
-        F.count(F.when(~F.col("_h").isin(*slots.values()), 1)).alias("extra_envelopes"))
+    stamp = F.regexp_extract("source_file", config.RAW_FILE_PATTERN, 1)
+    slots = {name: f"{hour:02d}00" for name, hour in config.SCHEDULED_POLL_HOURS.items()}
+    landed = envelopes.select("competition_code", stamp_day_of("source_file").alias("business_day"),
+                              F.substring(stamp, 10, 4).alias("_at"))
+    asked = responses.select("competition_code", business_day("fetched_at").alias("business_day"),
+                             F.lit(None).cast("string").alias("_at"))
+    agg = (landed.union(asked).filter(F.col("competition_code").isNotNull() & F.col("business_day").isNotNull())
+           .groupBy("competition_code", "business_day").agg(
+               *[F.count_if(F.col("_at") == at).alias(f"{name}_envelopes") for name, at in slots.items()],
+               F.count_if(~F.col("_at").isin(*slots.values())).alias("extra_envelopes")))
     missing = sum((F.col(f"{name}_envelopes") == 0).cast("int") for name in slots)
     return agg.withColumn("missing_scheduled", missing)

@@ -25,3 +25,16 @@ def referee_workload(assignments: DataFrame) -> DataFrame:
     return (rows.groupBy("referee_id", month_label("match_timestamp_br").alias("month"))
             .agg(F.countDistinct("match_id").alias("matches"),
                  F.countDistinct(F.when(F.col("role") == "REFEREE", F.col("match_id"))).alias("as_referee")))
+
+
+def referee_pairings(latest: DataFrame) -> DataFrame:
+    """Matches that two officials share, one row per pair (``referee_a < referee_b``).
+
+    ``latest`` has one row per match with ``referee_ids``; NULL and repeated ids count for nothing.
+    Pairs are built inside each match's short list and counted before they are shuffled.
+    """
+    ids = F.array_distinct(F.array_compact("referee_ids"))
+    pairs = F.flatten(F.transform(ids, lambda a: F.transform(
+        F.filter(ids, lambda b: b > a), lambda b: F.struct(a.alias("referee_a"), b.alias("referee_b")))))
+    return (latest.select(F.explode(pairs).alias("pair")).groupBy("pair.referee_a", "pair.referee_b")
+            .agg(F.count("*").alias("matches")))

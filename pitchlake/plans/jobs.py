@@ -36,29 +36,31 @@ DEFAULT_LEAGUE = "Brasileirão Série A"
 DEFAULT_RUN_TS = "2024-07-01T00:00:00Z"
 SILVER_SQL_VIEW = "stored_matches"
 
-# Daily league statistics over the stored match table, as a SQL statement.
+# Daily league statistics over the stored match table, as a SQL statement. The average is rounded once,
+# half up, from whole numbers of goals and matches.
 DAILY_STATS_SQL = f"""
-SELECT league_name,
-       match_day,
-       count(match_id) AS total_matches,
-       CAST(sum(coalesce(score_home, 0) + coalesce(score_away, 0)) AS BIGINT) AS total_goals,
-       CAST(round(avg(CAST(coalesce(score_home, 0) + coalesce(score_away, 0) AS DECIMAL(38, 0))), 2)
-            AS DOUBLE) AS avg_goals_match
-FROM {SILVER_SQL_VIEW}
-GROUP BY league_name, match_day
+WITH daily AS (
+  SELECT league_name, match_day, count(match_id) AS total_matches,
+         sum(ifnull(score_home, 0) + ifnull(score_away, 0)) AS total_goals
+  FROM {SILVER_SQL_VIEW}
+  GROUP BY ALL
+)
+SELECT league_name, match_day, total_matches, total_goals,
+       (200 * total_goals + total_matches) div (2 * total_matches) / 100D AS avg_goals_match
+FROM daily
 ORDER BY match_day DESC
 """
 
 
 # inputs
 
-def raw_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed envelopes read with the declared schema (undeclared fields dropped in the scan)."""
-    return spread(read_table(spark, tables_dir, "raw_envelopes", schemas.RAW_TABLE))
+def raw_envelopes(spark: SparkSession, tables_dir: str, referees: bool = False, crests: bool = False) -> DataFrame:
+    """The landed envelopes, read with the declared schema; referee lists and crests only where asked for."""
+    return spread(read_table(spark, tables_dir, "raw_envelopes", schemas.raw_table(referees, crests)))
 
 
-def _flat(spark, tables_dir):
-    return flat_matches(raw_envelopes(spark, tables_dir))
+def _flat(spark, tables_dir, crests=False):
+    return flat_matches(raw_envelopes(spark, tables_dir, crests=crests))
 
 
 def _leagues(spark, tables_dir):
@@ -72,7 +74,7 @@ def _latest(flat: DataFrame) -> DataFrame:
 
 
 def _latest_with_referees(spark, tables_dir):
-    rows = explode_matches(raw_envelopes(spark, tables_dir))
+    rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True))
     return _latest(flat_with(rows, "referees"))
 
 
@@ -184,7 +186,7 @@ def explode_matches_job(spark, tables_dir):
 
 
 def flatten_match_job(spark, tables_dir):
-    return _flat(spark, tables_dir).select(*FLAT_COLUMNS)
+    return _flat(spark, tables_dir, crests=True).select(*FLAT_COLUMNS)
 
 
 def local_day_filter_job(spark, tables_dir, day=DEFAULT_DAY):
@@ -220,7 +222,7 @@ def raw_day_scan_job(spark, tables_dir, day=DEFAULT_DAY):
 
 
 def json_schema_scan(spark, tables_dir):
-    env = raw_envelopes(spark, tables_dir)
+    env = raw_envelopes(spark, tables_dir, True, True)
     return env.select("source_file", "competition_code", "extraction_date", "season",
                       json_encode("matches").alias("matches"))
 
@@ -391,9 +393,9 @@ def quarantine_invalid_matches(spark, tables_dir):
         "source_file", F.col("pos").cast("int").alias("pos"), F.col("match.id").alias("id"),
         F.col("match.utcDate").alias("utc_date"), "reasons")
     lake = Lakehouse(work_dir(spark, "quarantine"))
-    sinks.append(bad.withColumn("business_day", stamp_day("source_file")), lake.quarantine,
-                 ["business_day"])
-    return sinks.read_back(spark, lake.quarantine).select(
+    rows = bad.withColumn("business_day", stamp_day("source_file"))
+    sinks.append(rows, lake.quarantine, ["business_day"])
+    return sinks.read_back(spark, lake.quarantine, rows.schema).select(
         "source_file", "pos", "id", "utc_date", "reasons")
 
 
@@ -421,8 +423,15 @@ def season_mismatch_report(spark, tables_dir):
 
 def poll_coverage(spark, tables_dir):
     """Which scheduled polls brought each competition's envelopes, per business day."""
-    return quality.poll_coverage(read_table(spark, tables_dir, "raw_envelopes").select(
-        "source_file", "competition_code"))
+    return quality.poll_coverage(read_table(spark, tables_dir, "raw_envelopes"),
+                                 read_table(spark, tables_dir, "api_responses"))
+
+
+def referee_pairings(spark, tables_dir):
+    """How often two officials were assigned to the same match, from each match's latest snapshot."""
+    rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True, crests=True))
+    ids = rows.withColumn("referee_ids", F.col("match.referees.id"))
+    return referees.referee_pairings(_latest(flatten_match(ids)))
 
 
 def arrival_event_dedup(spark, tables_dir):
@@ -517,7 +526,7 @@ def _seeded_lake(spark, tables_dir, name, silver=True, gold=False) -> Lakehouse:
 
 def _day_batch(spark, tables_dir, day, run_ts=DEFAULT_RUN_TS):
     """Deduplicated silver rows of one business day (as the daily run computes them)."""
-    env = raw_day_scan(raw_envelopes(spark, tables_dir), day)
+    env = raw_day_scan(raw_envelopes(spark, tables_dir, crests=True), day)
     flat = flat_matches(env).filter(F.col("match_day") == F.lit(day).cast("date"))
     return medallion.silver_rows(flat, _leagues(spark, tables_dir), run_ts)
 
@@ -525,7 +534,7 @@ def _day_batch(spark, tables_dir, day, run_ts=DEFAULT_RUN_TS):
 def bronze_append(spark, tables_dir):
     """Two append runs into an empty bronze table, split at 2024-04-01."""
     lake = Lakehouse(work_dir(spark, "bronze"))
-    env = raw_envelopes(spark, tables_dir)
+    env = raw_envelopes(spark, tables_dir, referees=True, crests=True)
     cut = F.lit("2024-04-01").cast("date")
     first = env.filter(stamp_day("source_file") < cut)
     second = env.filter(~(stamp_day("source_file") < cut) | stamp_day("source_file").isNull())
@@ -542,7 +551,7 @@ def create_if_absent(spark, tables_dir, day=DEFAULT_DAY):
     medallion.create_or_merge_silver(spark, lake.silver, batch)
     medallion.create_or_merge_silver(spark, lake.silver, batch)
     cols = [c for c in schemas.SILVER_COLUMNS if c != "ingestion_ts"]
-    return sinks.read_back(spark, lake.silver).select(*cols)
+    return sinks.read_back(spark, lake.silver, batch.schema).select(*cols)
 
 
 def merge_upsert(spark, tables_dir, day=DEFAULT_DAY):
@@ -595,7 +604,7 @@ def gold_rebuild_from_silver(spark, tables_dir):
 
 def silver_rebuild_from_bronze(spark, tables_dir):
     lake = Lakehouse(work_dir(spark, "silver-rebuild"))
-    medallion.rebuild_silver(spark, raw_envelopes(spark, tables_dir), _leagues(spark, tables_dir),
+    medallion.rebuild_silver(spark, raw_envelopes(spark, tables_dir, crests=True), _leagues(spark, tables_dir),
                              lake.silver, DEFAULT_RUN_TS)
     cols = [c for c in schemas.SILVER_COLUMNS if c != "ingestion_ts"]
     return sinks.read_back(spark, lake.silver).select(*cols)
@@ -604,14 +613,14 @@ def silver_rebuild_from_bronze(spark, tables_dir):
 def medallion_run(spark, tables_dir, day=DEFAULT_DAY, run_ts=DEFAULT_RUN_TS):
     """One business day's refresh on top of the stored silver and gold."""
     lake = _seeded_lake(spark, tables_dir, "medallion", silver=True, gold=True)
-    gold, _ = medallion.medallion_run(spark, raw_envelopes(spark, tables_dir),
+    gold, _ = medallion.medallion_run(spark, raw_envelopes(spark, tables_dir, True, True),
                                       _leagues(spark, tables_dir), lake, day, run_ts)
     return gold
 
 
 def backfill_days(spark, tables_dir, first="2024-01-01", last="2024-06-30", run_ts=DEFAULT_RUN_TS):
     lake = _seeded_lake(spark, tables_dir, "backfill", silver=True, gold=True)
-    medallion.backfill_days(spark, raw_envelopes(spark, tables_dir), _leagues(spark, tables_dir),
+    medallion.backfill_days(spark, raw_envelopes(spark, tables_dir, True, True), _leagues(spark, tables_dir),
                             lake, first, last, run_ts)
     out = sinks.read_back(spark, lake.silver)
     return out.select(*[F.col(c).cast("int").alias(c) if c == "match_id" else F.col(c)

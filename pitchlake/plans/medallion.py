@@ -197,7 +197,7 @@ def _days_of(applied: DataFrame) -> list:
 
 def create_or_merge_silver(spark: SparkSession, path: str, batch: DataFrame) -> str:
     """First run creates silver from the batch; later runs merge into it."""
-    if read_if_exists(spark, path) is None:
+    if read_if_exists(spark, path, batch.schema) is None:
         sinks.compact_write(batch, path, "match_day", mode="errorifexists")
         return "created"
     upsert_silver(spark, path, batch, guard=False)

@@ -47,6 +47,22 @@ ENVELOPE_FIELDS = [f.name for f in ENVELOPE.fields]
 # Reading Parquet with this schema drops undeclared nested fields in the scan.
 RAW_TABLE = T.StructType([T.StructField("source_file", T.StringType())] + ENVELOPE.fields)
 
+
+
+def raw_table(referees: bool = True, crests: bool = True) -> T.StructType:
+    """:data:`RAW_TABLE` without the bulky match fields that a job does not read.
+
+    Spark does not prune fields below an exploded list, so a narrower read schema is what keeps
+    them out of the scan.
+    """
+    team = T.StructType([f for f in TEAM.fields if crests or f.name != "crest"])
+    match = T.StructType([
+        T.StructField(f.name, team) if f.name in ("homeTeam", "awayTeam") else f
+        for f in MATCH.fields if referees or f.name != "referees"])
+    return T.StructType([
+        T.StructField(f.name, T.ArrayType(match)) if f.name == "matches" else f for f in RAW_TABLE.fields])
+
+
 # Silver: one row per match_id, current state; partitioned by match_day.
 SILVER_COLUMNS = [
     "match_id", "competition_code", "season", "match_timestamp_utc",

@@ -11,6 +11,8 @@ Reading recovers ``source_file`` from that folder, or from the file name when
 files were landed by another writer under their natural names.
 """
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +107,14 @@ def read_raw_day(spark: SparkSession, path: str, day) -> DataFrame:
 
 
 def raw_day_scan(envelopes: DataFrame, day) -> DataFrame:
-    """Envelopes of the files stamped on business day ``day``, processed before or not."""
-    return envelopes.filter(stamp_day("source_file") == F.lit(day).cast("date"))
+    """Envelopes of the files stamped on business day ``day``, processed before or not.
+
+    The plain range on the file name reaches the Parquet scan, which skips row groups of other days.
+    """
+    first = datetime.date.fromisoformat(str(day)[:10])
+    start, end = (f"{config.RAW_FILE_PREFIX}{d:%Y%m%d}" for d in (first, first + datetime.timedelta(days=1)))
+    return envelopes.filter((F.col("source_file") >= start) & (F.col("source_file") < end)
+                            & (stamp_day("source_file") == F.lit(first)))
 
 
 def match_count(matches="matches") -> Column:

@@ -78,21 +78,43 @@ def compact_write(df: DataFrame, path: str, partition_col: str, mode: str = "ove
 
 
 def overwrite_staged(spark: SparkSession, df: DataFrame, path: str,
-                     partition_col: str | None = None) -> None:
-    """Replace the whole table at ``path`` with ``df``, which may read ``path`` itself."""
+                     partition_col: str | None = None) -> str | None:
+    """Replace the whole table at ``path`` with ``df``, which may read ``path`` itself.
+
+    The new table is written beside the old one, and the two folders are swapped once it is complete, so
+    a failed write leaves the old table as it was. The replaced table stays under the returned
+    path (``None`` if there was none) until its owner deletes it.
+    """
     staging = _staging_path(path)
     try:
         if partition_col:
             compact_write(df, staging, partition_col, mode="errorifexists")
         else:
             df.write.mode("errorifexists").parquet(staging)
-        staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-        if partition_col:
-            compact_write(staged, path, partition_col)
-        else:
-            staged.write.mode("overwrite").parquet(path)
-    finally:
+        return _swap_in(spark, staging, path)
+    except Exception:
         _drop_own_dir(spark, staging)
+        raise
+
+
+def _swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
+    """Move ``staging`` to ``path``; what was there moves aside first, and back if the second move fails."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    new, table, aside = to_path(staging), to_path(path.rstrip("/")), to_path(f"{staging}-replaced")
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    had_table = fs.exists(table)
+    if had_table and not fs.rename(table, aside):
+        raise OSError(f"cannot move {path} aside")
+    try:
+        moved = fs.rename(new, table)
+    except Exception:
+        moved = False
+    if not moved:
+        if had_table:
+            fs.rename(aside, table)
+        raise OSError(f"cannot move the new table to {path}")
+    spark.catalog.refreshByPath(path)
+    return aside.toString() if had_table else None
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,

@@ -42,14 +42,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that splits into fewer tasks than the cluster has cores.
+    """Redistribute a scan over ``pitchlake.scanTasks`` tasks, if the session sets that option.
 
-    Parquet splits only at row-group boundaries, so a file written as one row
-    group is read by one task however many cores there are; the per-match
-    parsing that follows then runs on one core. A round-robin repartition fixes
-    that. A large input already splits into many tasks and is left as it is.
+    Parquet splits only at row-group boundaries, so a table written as one row
+    group is read, and its matches are parsed, by one task. Set the option for
+    such tables; leave it unset for tables of many row groups, where it would only add a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    tasks = df.sparkSession.conf.get("pitchlake.scanTasks", None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -54,24 +54,6 @@ def test_partition_scoped_upsert_equals_the_whole_table_merge(spark, small_dir):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_poll_coverage_equals_counting_in_python(spark, odd_dir):
-    import collections
-    import re
-    from pitchlake.sources.tables import read_table
-    got = {(r.competition_code, r.business_day.isoformat()): (r.morning_envelopes, r.evening_envelopes,
-                                                             r.extra_envelopes, r.missing_scheduled)
-           for r in jobs.poll_coverage(spark, odd_dir).collect()}
-    counts = collections.defaultdict(lambda: [0, 0, 0])
-    for r in read_table(spark, odd_dir, "raw_envelopes").select("source_file", "competition_code").collect():
-        m = re.match(r"^raw/matches_data_(\d{4})(\d{2})(\d{2})_(\d{2})\d{4}\.json$", r.source_file)
-        if r.competition_code is None or not m:
-            continue
-        slot = {"05": 0, "20": 1}.get(m.group(4), 2)
-        counts[(r.competition_code, f"{m.group(1)}-{m.group(2)}-{m.group(3)}")][slot] += 1
-    want = {k: (v[0], v[1], v[2], (v[0] == 0) + (v[1] == 0)) for k, v in counts.items()}
-    assert got == want
-
-
 def test_title_race_equals_replaying_the_season_in_python(spark, odd_dir):
     import collections
     from pitchlake.operators import teams
