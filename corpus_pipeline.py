@@ -16,7 +16,8 @@ from pitchlake.llm.tables import stored
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that are not prose, then documents that are short, repetitive or lost most of their text."""
     judged = docs.select(F.struct("*").alias("doc"), line_rules.clean_lines(F.col("text")).alias("found"))
-    cleaned = {"text": F.col("found.clean_text"), "n_chars": F.length("found.clean_text").cast("long")}
+    text = line_rules.cleaned(F.col("doc.text"), F.col("found"))
+    cleaned = {"text": text, "n_chars": F.length(text).cast("long")}
     return (judged.where(line_rules.kept(F.col("found")))
             .select(*[cleaned.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]))
 

@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchlake.llm.words import utf8
+
 # White space as the vocabulary's split rule knows it; [^...] with letters and numbers is "other".
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = regex.compile(
@@ -139,7 +141,7 @@ def encode(text: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("binary")
     def packed_ids(texts: pa.Array) -> pa.Array:
         bpe = encoder(tokenizer_json)
-        return pa.array([bpe.encode(t) if t else b"" for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array([bpe.encode(t) if t else b"" for t in utf8(texts)], pa.binary())
 
     return packed_ids(text)
 
@@ -150,7 +152,7 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
         bpe = encoder(tokenizer_json)
-        return pa.array([bpe.decode(p) if p else "" for p in packed.to_pylist()], pa.string())
+        return pa.array([bpe.decode(p) if p else "" for p in utf8(packed)], pa.string())
 
     return texts(ids)
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchlake.llm.words import utf8
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 HIDDEN = {"audio", "canvas", "datalist", "head", "iframe", "noscript", "object", "script", "style", "svg", "template",
           "title", "video"}
@@ -196,6 +198,6 @@ def visible_text(html: Column) -> Column:
 
     @F.arrow_udf("string")
     def rendered(pages: pa.Array) -> pa.Array:
-        return pa.array([page_text(h) if h else "" for h in pages.to_pylist()], pa.string())
+        return pa.array([page_text(h.decode()) if h else "" for h in utf8(pages)], pa.string())
 
     return rendered(html)

@@ -40,7 +40,7 @@ _COUNTED_SIGNS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "visible_bytes", "lost_bytes",
              "n_failed_lines"]
-_SCHEMA = "clean_text string, " + ", ".join(f"{name} long" for name in _MEASURES)
+_SCHEMA = "rest string, " + ", ".join(f"{name} long" for name in _MEASURES)
 
 
 def _per_text(block: Block, at: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
@@ -74,8 +74,8 @@ def _phrase_positions(raw: bytes) -> np.ndarray:
     return np.array(sorted(found), np.int64)
 
 
-def _judge(block: Block) -> tuple[list[bytes], np.ndarray]:
-    """The cleaned texts of a block, and one row of measures per text."""
+def _judge(block: Block) -> tuple[list[bytes | None], np.ndarray]:
+    """What is left of each text that has failed lines (None: all of it), and one row of measures per text."""
     data, kind = block.data, KINDS[block.data]
     starts, ends, text = runs(block, (kind != SPACE).astype(np.uint8))
     points = np.concatenate([[0], np.cumsum((kind != SPACE) & ((data & 0xC0) != 0x80))])
@@ -115,7 +115,7 @@ def _judge(block: Block) -> tuple[list[bytes], np.ndarray]:
                 lines.append(line)
         measures[i, 6] = n_visible[failed].sum()
         measures[i, 7] = failed.sum()
-        cleaned.append(b"\n".join(lines))
+        cleaned.append(b"\n".join(lines) if failed.any() else None)
     return cleaned, measures
 
 
@@ -127,15 +127,22 @@ def _clean(texts: pa.Array) -> pa.Array:
         measures.append(rows)
     columns = np.concatenate(measures).T
     return pa.StructArray.from_arrays(
-        [pa.array(cleaned, pa.binary()).cast(pa.string()), *(pa.array(c) for c in columns)], ["clean_text", *_MEASURES])
+        [pa.array(cleaned, pa.binary()).cast(pa.string()), *(pa.array(c) for c in columns)], ["rest", *_MEASURES])
 
 
 def clean_lines(text: Column) -> Column:
-    """A struct: ``clean_text``, the text without its failed lines, and what was counted in the whole text.
+    """What the rules find in a text: a struct of counts, and ``rest``, the text without its failed lines.
 
-    ``n_words`` to ``n_repeat_words`` describe the text as it came. NULL and empty texts give an empty text and zeros.
+    ``rest`` is NULL where no line failed; :func:`cleaned` gives the text for all. ``n_words`` to
+    ``n_repeat_words`` describe the text as it came. NULL and empty texts give zeros.
     """
-    return F.arrow_udf(_clean, _SCHEMA)(text)
+    # Declared nondeterministic so that a filter on the result does not make Spark judge every text twice.
+    return F.arrow_udf(_clean, _SCHEMA).asNondeterministic()(text)
+
+
+def cleaned(text: Column, found: Column) -> Column:
+    """The text without its failed lines, from the text and the result of :func:`clean_lines`; NULL gives an empty text."""
+    return F.coalesce(found.rest, text, F.lit(""))
 
 
 def base_failed(found: Column) -> Column:

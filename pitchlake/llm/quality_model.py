@@ -87,7 +87,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 keys, index = np.unique(of * (1 << BITS) + slots, return_inverse=True)
                 values = np.bincount(index, values)
                 cuts = np.searchsorted(keys, np.arange(n_texts + 1) << BITS)
-                examples += [(keys[a:b] & (1 << BITS) - 1, values[a:b], wanted[first + i])
+                slots, values = (keys & (1 << BITS) - 1).astype(np.int32), values.astype(np.float32)
+                examples += [(slots[a:b], values[a:b], wanted[first + i])
                              for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 first += n_texts
         if examples:

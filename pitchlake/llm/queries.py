@@ -96,11 +96,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether line-first cleaning keeps it."""
     found = F.col("found")
-    return (_table(spark, tables_dir, "documents").select("doc_id", line_rules.clean_lines(F.col("text")).alias("found"))
+    return (_table(spark, tables_dir, "documents").select("doc_id", line_rules.clean_lines(F.col("text")).alias("found"), "text")
             .select("doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines",
                     "found.n_repeat_words", line_rules.base_failed(found).alias("base_failed"),
                     line_rules.kept(found).alias("kept"), "found.n_failed_lines",
-                    F.length("found.clean_text").cast("long").alias("clean_chars")))
+                    F.length(line_rules.cleaned(F.col("text"), found)).cast("long").alias("clean_chars")))
 
 
 def hilbert_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

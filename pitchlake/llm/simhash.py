@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.components import connected_components
 from pitchlake.llm.tables import stored
+from pitchlake.llm.words import utf8
 
 SEED = 42
 _CHUNK = 1 << 16  # shingles hashed at a time
@@ -49,7 +50,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([_fingerprint(t or b"", shingle) for t in utf8(texts)], pa.int64())
 
     return simhash(text)
 

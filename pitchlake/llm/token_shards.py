@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm import bpe
 from pitchlake.llm.tables import stored
+from pitchlake.llm.words import utf8
 
 ROUNDS = 4
 TOKEN_TYPE = "<u2"  # for vocabularies of up to 65,536 ids
@@ -69,7 +70,7 @@ def token_sequences(docs: DataFrame, tokenizer_json: str, length: int, end_token
         stride, waiting, number, task = length * len(end), bytearray(), 0, TaskContext.get().partitionId()
         for batch in batches:
             full = []
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for text in utf8(batch.column(0)):
                 waiting += np.frombuffer(encode(text), "<u4").astype(TOKEN_TYPE).tobytes() + end if text else end
                 if len(waiting) >= stride:
                     whole = len(waiting) // stride * stride

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -33,7 +33,7 @@ class Block:
 
 
 def blocks(texts: pa.Array) -> Iterator[Block]:
-    """The column in blocks of about a megabyte; a longer text makes a block of its own. NULL counts as empty."""
+    """The column in blocks of about 256 kB; a longer text makes a block of its own. NULL counts as empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -45,6 +45,13 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
         first = last
 
 
+def utf8(texts: pa.Array) -> Iterator[bytes | None]:
+    """The column's texts one by one, as bytes, without a second copy of the whole column."""
+    texts = texts.cast(pa.binary())
+    for start in range(0, len(texts), 256):
+        yield from texts.slice(start, 256).to_pylist()
+
+
 def runs(block: Block, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every run of bytes of one kind other than SPACE, within one text."""
     if not len(kind):

@@ -64,8 +64,8 @@ def test_lines_that_are_not_prose_are_removed_and_decide(spark):
     more = "Two children threw pebbles from the bridge until it was dark."
     texts = [f"{prose}\nHome | News | About\n{more}\nAll Rights Reserved.\nNext", f"{'$$$ ### %%% ' * 30}\n{prose}", prose]
     found = F.col("found")
-    rows = (_texts(spark, texts).select("doc_id", line_rules.clean_lines(F.col("text")).alias("found"))
-            .select("doc_id", "found.clean_text", line_rules.kept(found).alias("kept")).orderBy("doc_id").collect())
+    rows = (_texts(spark, texts).select("doc_id", line_rules.clean_lines(F.col("text")).alias("found"), "text")
+            .select("doc_id", line_rules.cleaned(F.col("text"), found).alias("clean_text"), line_rules.kept(found).alias("kept")).orderBy("doc_id").collect())
     assert [r.kept for r in rows] == [True, False, True]
     assert rows[0].clean_text == f"{prose}\n{more}"
 
