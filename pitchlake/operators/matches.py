@@ -72,9 +72,14 @@ def with_stamp(envelopes: DataFrame) -> DataFrame:
         .withColumn("file_day", stamp_day("source_file"))
 
 
-def flat_matches(envelopes: DataFrame) -> DataFrame:
-    """:func:`explode_matches` followed by :func:`flatten_match` (file stamp read per envelope)."""
-    return flatten_match(explode_matches(with_stamp(envelopes)))
+def flat_matches(envelopes: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """:func:`explode_matches` followed by :func:`flatten_match` (file stamp read per envelope).
+
+    ``extra`` names further columns and the match fields they come from.
+    """
+    rows = explode_matches(with_stamp(envelopes))
+    return flatten_match(rows.withColumns(
+        {column: F.col("match").getField(name) for column, name in (extra or {}).items()}))
 
 
 def local_day_filter(flat: DataFrame, day) -> DataFrame:

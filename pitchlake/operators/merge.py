@@ -20,13 +20,12 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return keep.unionByName(src)
 
 
-def newer_rows(source: DataFrame, target: DataFrame, key: str, version: str) -> DataFrame:
-    """Source rows whose ``version`` is at least the target's for the same key (or new keys)."""
+def newer_rows(source: DataFrame, target: DataFrame, key: str, version: str, or_equal: bool = True) -> DataFrame:
+    """Source rows of new keys, and those whose ``version`` is above (or equal to) the target's."""
     stored = target.select(key, F.col(version).alias("_stored_version"))
     joined = source.join(stored, on=key, how="left")
-    return (joined.filter(F.col("_stored_version").isNull()
-                          | (F.col(version) >= F.col("_stored_version")))
-            .drop("_stored_version"))
+    newer = F.col(version) >= F.col("_stored_version") if or_equal else F.col(version) > F.col("_stored_version")
+    return joined.filter(F.col("_stored_version").isNull() | newer).drop("_stored_version")
 
 
 def guarded_upsert(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:

@@ -220,3 +220,54 @@ def poll_coverage(envelopes: DataFrame, responses: DataFrame) -> DataFrame:
                F.count_if(~F.col("_at").isin(*slots.values())).alias("extra_envelopes")))
     missing = sum((F.col(f"{name}_envelopes") == 0).cast("int") for name in slots)
     return agg.withColumn("missing_scheduled", missing)
+
+
+def refetch_plan(responses: DataFrame) -> DataFrame:
+    """Date windows to request again, because the newest answer for their days failed.
+
+    A response answers for every day of its request window; one with invalid or reversed dates for none.
+    It succeeded if it brought a JSON object with status 200, even one without matches. Of answers fetched
+    at the same time, one success is enough. Adjoining days of a competition and season form one window.
+    """
+    first, last = F.try_to_date("date_from", "yyyy-MM-dd"), F.try_to_date("date_to", "yyyy-MM-dd")
+    ok = F.coalesce((F.col("status_code") == 200) & is_json_object("body"), F.lit(False))
+    answers = (responses.where(is_valid_iso_date("date_from") & is_valid_iso_date("date_to") & (first <= last))
+               .select("competition_code", "season", "fetched_at", ok.alias("ok"),
+                       F.explode(F.sequence(first, last)).alias("day")))
+    keys = ["competition_code", "season"]
+    failed = (answers.groupBy(*keys, "day")
+              .agg(F.max("fetched_at").alias("failed_at"),
+                   F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("succeeded_at"))
+              .where(F.col("succeeded_at").isNull() | (F.col("succeeded_at") < F.col("failed_at"))))
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
+    return (failed.withColumn("run", F.date_sub("day", nth))      # constant over days in a row
+            .groupBy(*keys, "run")
+            .agg(F.min("day").cast("string").alias("date_from"), F.max("day").cast("string").alias("date_to"),
+                 F.count(F.lit(1)).alias("days"), F.max("failed_at").alias("last_failed_at"))
+            .drop("run"))
+
+
+def layer_reconciliation(feed: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Matches per day in the feed, the stored match table and the daily statistics, and their differences.
+
+    ``feed`` holds each match's latest row. Feed and silver are joined once by match; each pair then
+    counts for the day it has in the feed and for the day it is stored under.
+    """
+    fed = feed.where(F.col("match_day").isNotNull()).select(
+        F.col("match_id").cast("bigint").alias("match_id"), F.col("match_day").alias("fed_day"), F.col("snapshot_ts").alias("fed_ts"))
+    stored = silver.select("match_id", F.col("match_day").alias("stored_day"), F.col("snapshot_ts").alias("stored_ts"))
+    counts = ["feed_matches", "stored_matches", "gold_matches", "missing_in_silver", "on_other_day", "stale",
+              "only_in_silver"]
+
+    def row(day, **found):
+        return F.struct(F.col(day).alias("match_day"), *[
+            F.coalesce(F.lit(found.get(c, 0)).cast("bigint"), F.lit(0)).alias(c) for c in counts])
+
+    same_day = F.col("fed_day") == F.col("stored_day")
+    by_match = fed.join(stored, "match_id", "full_outer").select(F.inline(F.array(
+        row("fed_day", feed_matches=1, missing_in_silver=F.col("stored_day").isNull(), on_other_day=~same_day,
+            stale=same_day & (F.col("stored_ts") < F.col("fed_ts"))),
+        row("stored_day", stored_matches=1, only_in_silver=F.col("fed_day").isNull()))))
+    by_league = gold.select(F.inline(F.array(row("match_day", gold_matches=F.col("total_matches")))))
+    return (by_match.union(by_league).where(F.col("match_day").isNotNull())
+            .groupBy("match_day").agg(*[F.sum(c).alias(c) for c in counts]))

@@ -87,6 +87,50 @@ def team_form(results: DataFrame, last: int = 5) -> DataFrame:
                     F.col("_r").getItem(0).getField("match_timestamp_utc").alias("last_kickoff")))
 
 
+def match_preview(latest: DataFrame) -> DataFrame:
+    """Every match with both teams' season record and their past meetings before its kick-off.
+
+    Only finished matches of the same competition with a strictly earlier kick-off count. The records are
+    running totals over each team's season and over each pair of teams, so matches are never joined
+    with each other.
+    """
+    home, away = F.col("home_team"), F.col("away_team")
+    goals = F.when((F.col("status") == "FINISHED") & F.col("score_away").isNotNull(),
+                   F.col("score_home") - F.col("score_away"))      # NULL unless played
+    matches = latest.where(F.col("match_timestamp_utc").isNotNull() & (home != away)).select(
+        "match_id", F.col("match_timestamp_utc").alias("kickoff"), "competition_code", "season",
+        "home_team", "away_team", goals.alias("diff"), F.unix_micros("match_timestamp_utc").alias("at"))
+
+    def before(*keys):
+        return Window.partitionBy("competition_code", *keys).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+
+    pair = before(F.least(home, away), F.greatest(home, away))
+    first_won = F.when(home < away, F.col("diff") > 0).otherwise(F.col("diff") < 0)
+    second_won = F.when(home < away, F.col("diff") < 0).otherwise(F.col("diff") > 0)
+    met = (matches.withColumn("meetings", F.count("diff").over(pair))
+           .withColumn("first_wins", F.count_if(first_won).over(pair))
+           .withColumn("second_wins", F.count_if(second_won).over(pair)))
+
+    sides = F.explode(F.array(
+        F.struct(F.lit("home").alias("side"), home.alias("team"), F.col("diff").alias("margin")),
+        F.struct(F.lit("away").alias("side"), away.alias("team"), (-F.col("diff")).alias("margin"))))
+    season = before("season", "team")
+    points = (F.when(F.col("margin") > 0, config.POINTS_WIN).when(F.col("margin") == 0, config.POINTS_DRAW)
+              .otherwise(config.POINTS_LOSS))
+    records = met.select("*", sides.alias("s")).select("*", "s.*").select(
+        *met.columns, "side", F.count("margin").over(season).alias("played"),
+        F.sum(points).over(season).alias("points"), F.sum("margin").over(season).alias("goal_diff"))
+    keys = ["match_id", "kickoff", "competition_code", "season", "home_team", "away_team",
+            "meetings", "first_wins", "second_wins"]
+    totals = [F.coalesce(F.max(F.when(F.col("side") == side, F.col(c))), F.lit(0)).cast("bigint").alias(f"{side}_{c}")
+              for side in ("home", "away") for c in ("played", "points", "goal_diff")]
+    first_is_home = home < away
+    return records.groupBy(*keys).agg(*totals).select(
+        *keys[:6], "home_played", "home_points", "home_goal_diff", "away_played", "away_points", "away_goal_diff",
+        "meetings", F.when(first_is_home, F.col("first_wins")).otherwise(F.col("second_wins")).alias("home_team_wins"),
+        F.when(first_is_home, F.col("second_wins")).otherwise(F.col("first_wins")).alias("away_team_wins"))
+
+
 def top_scoring_matches(finished: DataFrame, top: int = 3) -> DataFrame:
     """Highest-scoring finished matches per competition and local month, ties included."""
     scored = finished.select(

@@ -7,6 +7,8 @@ silver), ``league_day_stats`` (stored gold), ``api_responses`` and
 the cluster's shared ``spark.checkpoint.dir`` and return what they read back.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ from pitchlake.functions import (
     round_half_up_ratio, season_for_competition, snapshot_name, snapshot_ts, stamp_day,
     time_or_placeholder, to_local_time, utc_date, window_bounds,
 )
-from pitchlake.operators import history, quality, referees, serving, stats, teams
+from pitchlake.operators import clubs, history, quality, referees, serving, stats, teams
 from pitchlake.operators.enrich import fixed_leagues, league_enrich
 from pitchlake.operators.latest import latest_per_key
 from pitchlake.operators.matches import (
-    FLAT_COLUMNS, explode_matches, flat_matches, flatten_match, local_day_filter,
+    FLAT_COLUMNS, explode_matches, flat_matches, flatten_match, local_day_filter, with_stamp,
 )
 from pitchlake.operators.merge import upsert_evolving
-from pitchlake.plans import ingest, medallion
+from pitchlake.plans import ingest, medallion, repairs
 from pitchlake.plans.medallion import Lakehouse
 from pitchlake.session import work_dir
 from pitchlake.sources import sinks
@@ -285,6 +287,16 @@ def top_scoring_matches(spark, tables_dir):
     return teams.top_scoring_matches(_finished(spark, tables_dir))
 
 
+def match_preview(spark, tables_dir):
+    """Both teams' season record and their past meetings, as known before each match."""
+    return teams.match_preview(_latest(_flat(spark, tables_dir)))
+
+
+def team_dimension(spark, tables_dir):
+    """One row per club, whatever way the feed spells its name."""
+    return clubs.team_dimension(explode_matches(with_stamp(raw_envelopes(spark, tables_dir, crests=True))))
+
+
 def team_ratings(spark, tables_dir):
     return teams.team_ratings(_finished(spark, tables_dir))
 
@@ -427,6 +439,18 @@ def poll_coverage(spark, tables_dir):
                                  read_table(spark, tables_dir, "api_responses"))
 
 
+def refetch_plan(spark, tables_dir):
+    """Requests to send again, merged into as few date windows as possible."""
+    return quality.refetch_plan(read_table(spark, tables_dir, "api_responses"))
+
+
+def layer_reconciliation(spark, tables_dir):
+    """How many matches of each day the feed, silver and gold hold, and where they disagree."""
+    return quality.layer_reconciliation(
+        _latest(_flat(spark, tables_dir)), read_table(spark, tables_dir, "match_state"),
+        read_table(spark, tables_dir, "league_day_stats"))
+
+
 def referee_pairings(spark, tables_dir):
     """How often two officials were assigned to the same match, from each match's latest snapshot."""
     rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True, crests=True))
@@ -627,6 +651,25 @@ def backfill_days(spark, tables_dir, first="2024-01-01", last="2024-06-30", run_
                         for c in schemas.SILVER_COLUMNS])
 
 
+def schema_rollout_run(spark, tables_dir, first="2024-03-01", release="2024-03-15", last="2024-03-31",
+                       run_ts=DEFAULT_RUN_TS):
+    """Daily refreshes across a release that adds two match fields; returns silver with both columns."""
+    lake = _seeded_lake(spark, tables_dir, "rollout", silver=True, gold=True)
+    env, leagues = spread(read_table(spark, tables_dir, "raw_envelopes")), _leagues(spark, tables_dir)
+    before = medallion.as_date(release) - datetime.timedelta(days=1)
+    medallion.backfill_days(spark, env, leagues, lake, first, before, run_ts)
+    medallion.backfill_days(spark, env, leagues, lake, release, last, run_ts,
+                            extra={"matchday": "matchday", "last_updated": "lastUpdated"})
+    return sinks.read_back(spark, lake.silver).select(*schemas.SILVER_COLUMNS, "matchday", "last_updated")
+
+
+def late_result_repair(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Store results that arrived after their match day; returns the daily statistics they changed."""
+    lake = _seeded_lake(spark, tables_dir, "late-results", silver=True, gold=True)
+    return repairs.repair_late_results(spark, raw_envelopes(spark, tables_dir, crests=True),
+                                       _leagues(spark, tables_dir), lake, run_ts)
+
+
 def raw_json_landing(spark, tables_dir):
     """Land every envelope as raw poll files and read them back with the declared schema."""
     raw_path = work_dir(spark, "raw") + "/raw"

@@ -147,6 +147,9 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
     ``snapshot_ts``. Rows identical to the stored ones (ignoring
     ``ingestion_ts``) are skipped, so a rerun leaves the table as it was.
     Creates the table when it does not exist. Returns the rewritten days.
+
+    The table gains columns that only the batch has, NULL in the rows stored so far. In columns
+    that the batch lacks, matched rows keep their stored values and new rows get NULL.
     """
     target = read_if_exists(spark, path)
     if target is None:
@@ -154,12 +157,14 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
         if days:
             sinks.compact_write(batch, path, "match_day", mode="overwrite")
         return days
+    target = sinks.add_columns(spark, target, path, batch.schema, "match_day")
     cols = target.columns
-    src = batch.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
+    lacking = [c for c in cols if c not in batch.columns]
+    src = batch.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols if c not in lacking])
     # The batch side is small; adaptive execution broadcasts it once its real size is known.
     keys = src.select("match_id")
     stored = (target.select("match_id", F.col("match_day").alias("_old_day"),
-                            F.col("snapshot_ts").alias("_old_ts"))
+                            F.col("snapshot_ts").alias("_old_ts"), *lacking)
               .join(keys, "match_id", "left_semi"))
     applied = src.join(stored, "match_id", "left")
     if guard:
@@ -207,7 +212,7 @@ def create_or_merge_silver(spark: SparkSession, path: str, batch: DataFrame) ->
 # the daily run
 
 def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
-                  lake: Lakehouse, day, run_ts) -> tuple[DataFrame, RunReport]:
+                  lake: Lakehouse, day, run_ts, extra: dict[str, str] | None = None) -> tuple[DataFrame, RunReport]:
     """Refresh one business day and return (gold rows of the day, report).
 
     ``envelopes`` are raw envelope rows with ``source_file`` (as read by
@@ -216,7 +221,8 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
     local kick-off date is the day and whose id fits 32 bits (the rest are
     counted, not stored); keep the latest snapshot per match; upsert silver
     without ever replacing a newer snapshot; replace the gold day, clearing it
-    when nothing is left. A day without files changes nothing.
+    when nothing is left. A day without files changes nothing. ``extra`` names further
+    silver columns and the match fields they come from; silver gains those it does not have yet.
     """
     day = as_date(day)
     report = RunReport(day=day)
@@ -228,11 +234,11 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
     report.has_files = True
     report.files_appended = append_new_files(spark, lake.bronze, day_envelopes, run_ts, [day])
 
-    flat = flat_matches(day_envelopes).filter(F.col("match_day") == F.lit(day))
+    flat = flat_matches(day_envelopes, extra).filter(F.col("match_day") == F.lit(day))
     counts = id_drop_counts(flat).first()
     report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
 
-    batch = silver_rows(flat, leagues, run_ts).checkpoint()
+    batch = silver_rows(flat, leagues, run_ts, extra or ()).checkpoint()
     upsert_silver(spark, lake.silver, batch, guard=True)
     gold = daily_league_stats(batch).select(*schemas.GOLD_COLUMNS)
     sinks.replace_day(spark, gold, lake.gold, day, staged=False)    # computed from the batch only
@@ -241,7 +247,7 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
 
 
 def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
-                  lake: Lakehouse, first, last, run_ts) -> RunReport:
+                  lake: Lakehouse, first, last, run_ts, extra: dict[str, str] | None = None) -> RunReport:
     """Reprocess the business days ``first`` to ``last`` as daily runs in date order would.
 
     The daily runs compose into one pass, so the range is processed at once:
@@ -257,7 +263,7 @@ def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
       candidate in the range;
     * bronze receives each file of the range once.
 
-    :func:`backfill_days_in_order` runs the days one by one and gives the same tables.
+    ``extra`` is as in :func:`medallion_run`. :func:`backfill_days_in_order` runs the days one by one and gives the same tables.
     """
     first, last = as_date(first), as_date(last)
     report = RunReport(day=last)
@@ -269,10 +275,10 @@ def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
         return report
     report.has_files = True
     report.files_appended = append_new_files(spark, lake.bronze, in_range, run_ts, days)
-    flat = flat_matches(in_range)
+    flat = flat_matches(in_range, extra)
     counts = id_drop_counts(flat.filter(F.col("match_day") == F.col("file_day"))).first()
     report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
-    per_day = silver_rows(flat, leagues, run_ts, per_day=True).checkpoint()
+    per_day = silver_rows(flat, leagues, run_ts, extra or (), per_day=True).checkpoint()
     newest = latest_per_key(per_day, "match_id", ["snapshot_ts"])
     upsert_silver(spark, lake.silver, newest, guard=True)
     gold = daily_league_stats(per_day).select(*schemas.GOLD_COLUMNS)

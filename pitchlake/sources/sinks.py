@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlake.sources.tables import read_if_exists
 
@@ -97,6 +98,21 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str,
         raise
 
 
+def add_columns(spark: SparkSession, table: DataFrame, path: str, schema: T.StructType,
+                partition_col: str | None = None) -> DataFrame:
+    """The table at ``path`` with every column of ``schema``, new ones NULL in all stored rows.
+
+    Parquet keeps a schema per file, and a reader sees that of one of them. So a table that gains a
+    column is rewritten once, which only happens when a release adds fields.
+    """
+    new = [f for f in schema.fields if f.name not in table.columns]
+    if not new:
+        return table
+    wider = table.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in new])
+    overwrite_staged(spark, wider, path, partition_col)
+    return read_back(spark, path)
+
+
 def _swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
     """Move ``staging`` to ``path``; what was there moves aside first, and back if the second move fails."""
     to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
