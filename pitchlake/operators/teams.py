@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import config
 from pitchlake.functions import match_day, match_goals, month_label
+from pitchlake.session import work_dir
 
 
 def finished_matches(latest: DataFrame) -> DataFrame:
@@ -194,35 +195,51 @@ def final_score_forecast(finished: DataFrame, scheduled: DataFrame, prior_weight
 
 
 def team_ratings(finished: DataFrame, k_factor: float = 20.0, home_advantage: float = 60.0,
-                 base: float = 1500.0) -> DataFrame:
-    """Elo ratings per (competition_code, season, team), updated match by match in time order.
-
-    Elo is sequential within a league season, so each (competition, season)
-    is rated in one pandas group; its size is bounded by the fixture list of
-    one season, not by the volume of the feed. Different seasons and
-    competitions are rated in parallel.
+                 base: float = 1500.0, period_days: int = 7, full_weight: int = 20) -> DataFrame:
+    """Elo ratings per (competition_code, season, team), updated once per rating period in time order.
+
+    All matches of a period are judged by the ratings at its start, so teams that play once a period get
+    the ratings of a match-by-match update. The number of steps follows the calendar; within a step,
+    repeated pairings are already summed, and every league is updated by the same joins. Where a
+    league's busiest team has more than ``full_weight`` matches in a period, the league's matches count
+    proportionally less, which keeps ratings from overshooting.
     """
-    import pandas as pd
-
-    cols = finished.select("competition_code", "season", "match_id", "match_timestamp_utc",
-                           "home_team", "away_team", "score_home", "score_away")
-
-    def rate(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        pdf = pdf.sort_values(["match_timestamp_utc", "match_id"])
-        rating, played = {}, {}
-        for row in pdf.itertuples(index=False):
-            rh, ra = rating.get(row.home_team, base), rating.get(row.away_team, base)
-            expected = 1.0 / (1.0 + 10 ** ((ra - rh - home_advantage) / 400.0))
-            actual = 1.0 if row.score_home > row.score_away else 0.5 if row.score_home == row.score_away else 0.0
-            delta = k_factor * (actual - expected)
-            rating[row.home_team], rating[row.away_team] = rh + delta, ra - delta
-            for t in (row.home_team, row.away_team):
-                played[t] = played.get(t, 0) + 1
-        code, season = pdf["competition_code"].iloc[0], pdf["season"].iloc[0]
-        return pd.DataFrame({
-            "competition_code": [code] * len(rating), "season": [season] * len(rating),
-            "team": list(rating), "rating": [float(v) for v in rating.values()],
-            "matches": [int(played[t]) for t in rating]})
-
-    schema = "competition_code string, season bigint, team string, rating double, matches bigint"
-    return cols.groupBy("competition_code", "season").applyInPandas(rate, schema)
+    league = ["competition_code", "season"]
+    period = F.floor(F.unix_micros("match_timestamp_utc") / (period_days * 86_400_000_000))
+    home, away = F.col("score_home"), F.col("score_away")
+    result = F.when(home > away, 1.0).when(home == away, 0.5).otherwise(0.0)
+    pairings = (finished.groupBy(*league, period.alias("period"), "home_team", "away_team")
+                .agg(F.sum(result).alias("won"), F.count(F.lit(1)).alias("n")).checkpoint())
+
+    def both_teams(games, for_home, for_away):
+        return games.select(*league, "period", F.inline(F.array(
+            F.struct(F.col("home_team").alias("team"), for_home.alias("x")),
+            F.struct(F.col("away_team").alias("team"), for_away.alias("x")))))
+
+    played = (both_teams(pairings, F.col("n"), F.col("n")).groupBy(*league, "team", "period")
+              .agg(F.sum("x").alias("n")).checkpoint())
+    busiest = played.groupBy(*league, "period").agg(F.max("n").alias("most"))
+    ratings = played.select(*league, "team", F.lit(base).alias("rating")).distinct()
+
+    def with_rating(games, side):
+        r = ratings.select(*[F.col(c).alias(f"_{c}") for c in league], F.col("team").alias(f"{side}_team"),
+                           F.col("rating").alias(side))
+        same_league = [games[c].eqNullSafe(r[f"_{c}"]) for c in league]
+        return games.join(r, [games[f"{side}_team"] == r[f"{side}_team"], *same_league]).select(games["*"], side)
+
+    spark, folder = finished.sparkSession, work_dir(finished.sparkSession, "ratings")
+    for row in pairings.select("period").distinct().orderBy("period").collect():
+        now = pairings.where(F.col("period") == row.period)
+        most = busiest.where(F.col("period") == row.period).select(*[F.col(c).alias(f"_{c}") for c in league], "most")
+        now = now.join(most, [now[c].eqNullSafe(most[f"_{c}"]) for c in league]).select(now["*"], "most")
+        now = with_rating(with_rating(now, "home"), "away")
+        expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("away") - F.col("home") - home_advantage) / 400))
+        weight = k_factor * F.least(F.lit(1.0), full_weight / F.col("most"))
+        gain = weight * (F.col("won") - F.col("n") * expected)
+        changes = both_teams(now, gain, -gain).select(*league, "team", "x")
+        path = f"{folder}/{row.period}"      # a stored table, so that size estimates don't multiply from step to step
+        ratings.union(changes).groupBy(*league, "team").agg(F.sum("rating").alias("rating")).write.parquet(path)
+        ratings = spark.read.schema(ratings.schema).parquet(path)
+    matches = played.select(*league, "team", F.lit(0.0).alias("rating"), "n")
+    return (ratings.withColumn("n", F.lit(0)).union(matches).groupBy(*league, "team")
+            .agg(F.sum("rating").alias("rating"), F.sum("n").alias("matches")))

@@ -30,6 +30,26 @@ def test_elo_ratings_are_zero_sum_per_league_season(spark, small_dir):
     assert played == 2 * jobs._finished(spark, small_dir).count()
 
 
+def test_weekly_ratings_equal_match_by_match_updates(spark):
+    """A made-up season in which every team plays once a week; the league has no code."""
+    import datetime
+    from pitchlake.operators import teams
+    season = [(1, "A", "B", 2, 0), (1, "C", "D", 1, 1), (2, "B", "C", 0, 3), (2, "D", "A", 1, 0), (3, "A", "C", 2, 2)]
+    start = datetime.datetime(2024, 3, 1)
+    games = spark.createDataFrame(
+        [(None, 2024, start + datetime.timedelta(weeks=w), h, a, x, y) for w, h, a, x, y in season],
+        "competition_code string, season long, match_timestamp_utc timestamp, home_team string, away_team string, "
+        "score_home long, score_away long")
+    want = dict.fromkeys("ABCD", 1500.0)
+    for _, h, a, x, y in season:
+        expected = 1 / (1 + 10 ** ((want[a] - want[h] - 60) / 400))
+        gain = 20 * ((x > y) + 0.5 * (x == y) - expected)
+        want[h], want[a] = want[h] + gain, want[a] - gain
+    got = {r.team: r for r in teams.team_ratings(games).collect()}
+    assert {t: round(r.rating, 6) for t, r in got.items()} == {t: round(v, 6) for t, v in want.items()}
+    assert {t: r.matches for t, r in got.items()} == {"A": 3, "B": 2, "C": 3, "D": 2}
+
+
 def test_forecast_beats_the_league_average_on_held_out_matches(spark, small_dir):
     from pitchlake.operators import teams
     fin = jobs._finished(spark, small_dir).withColumn("_h", F.abs(F.hash("match_id")) % 5)
