@@ -153,32 +153,41 @@ def goal_rates(finished: DataFrame) -> DataFrame:
     return home.join(away, ["competition_code", "team"], "full_outer")
 
 
-def final_score_forecast(finished: DataFrame, scheduled: DataFrame, prior_weight: float = 3.0) -> DataFrame:
+def final_score_forecast(finished: DataFrame, scheduled: DataFrame) -> DataFrame:
     """Expected goals of scheduled matches from attack and defence strengths.
 
     A multiplicative (Poisson-mean) model: expected home goals are the
     competition's home average times the home side's attack at home times the
-    away side's defence away, each strength shrunk towards 1 with
-    ``prior_weight`` pseudo-matches; likewise for the away side. All inputs are
-    aggregates joined on (competition, team), so the model is built with
-    shuffles of small tables only.
+    away side's defence away; likewise for the away side. Strengths are shrunk towards 1 by as much
+    as the competition's results call for: where teams differ no more than chance explains, all are
+    1 and the forecast is the average. All inputs are aggregates joined on
+    (competition, team), so the model is built with shuffles of small tables only.
     """
     league = finished.groupBy("competition_code").agg(
         F.avg("score_home").alias("lg_home"), F.avg("score_away").alias("lg_away"))
-    rates = goal_rates(finished).join(league, "competition_code")
-    k = F.lit(prior_weight)
-
-    def shrunk(rate, base, n):
-        n = F.coalesce(F.col(n), F.lit(0))
-        ratio = F.when(F.col(base) > 0, F.col(rate) / F.col(base))
-        return (F.coalesce(ratio, F.lit(1.0)) * n + k) / (n + k)
-
-    strengths = rates.select(
-        "competition_code", "team",
-        shrunk("home_for", "lg_home", "home_played").alias("att_home"),
-        shrunk("home_against", "lg_away", "home_played").alias("def_home"),
-        shrunk("away_for", "lg_away", "away_played").alias("att_away"),
-        shrunk("away_against", "lg_home", "away_played").alias("def_away"))
+    measures = {"att_home": ("home_for", "lg_home", "home_played"), "def_home": ("home_against", "lg_away", "home_played"),
+                "att_away": ("away_for", "lg_away", "away_played"), "def_away": ("away_against", "lg_home", "away_played")}
+    goals = goal_rates(finished).join(league, "competition_code").select("competition_code", "team", *[
+        c for name, (rate, base, played) in measures.items() for c in (
+            F.coalesce(F.col(rate) * F.col(played), F.lit(0.0)).alias(f"{name}_goals"),
+            F.coalesce(F.col(base) * F.col(played), F.lit(0.0)).alias(f"{name}_expected"))])
+
+    def true_variance(name):
+        """Variance of the strengths: what is left of the goals' variance after a Poisson count's own.
+
+        One standard error is taken off, so that chance in a few matches does not pass for strength.
+        """
+        got, expected = F.col(f"{name}_goals"), F.col(f"{name}_expected")
+        error = F.sqrt(F.sum(2 * expected**2 + expected))
+        return F.try_divide(F.sum((got - expected) ** 2 - expected) - error, F.sum(expected**2))
+
+    def shrunk(name):
+        variance = F.col(f"{name}_variance")
+        return (F.when(variance > 0, (F.col(f"{name}_goals") + 1 / variance) / (F.col(f"{name}_expected") + 1 / variance))
+                .otherwise(1.0).alias(name))
+
+    variances = goals.groupBy("competition_code").agg(*[true_variance(m).alias(f"{m}_variance") for m in measures])
+    strengths = goals.join(variances, "competition_code").select("competition_code", "team", *map(shrunk, measures))
     h = strengths.select("competition_code", F.col("team").alias("home_team"),
                    F.col("att_home").alias("_ah"), F.col("def_home").alias("_dh"))
     a = strengths.select("competition_code", F.col("team").alias("away_team"),

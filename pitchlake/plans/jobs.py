@@ -541,7 +541,7 @@ def _seeded_lake(spark, tables_dir, name, silver=True, gold=False) -> Lakehouse:
     """A fresh lakehouse whose silver (and gold) start as the stored tables."""
     lake = Lakehouse(work_dir(spark, name))
     if silver:
-        sinks.compact_write(read_table(spark, tables_dir, "match_state"), lake.silver, "match_day")
+        sinks.partitioned_write(read_table(spark, tables_dir, "match_state"), lake.silver, "match_day")
     if gold:
         g = read_table(spark, tables_dir, "league_day_stats").select(*schemas.GOLD_COLUMNS)
         sinks.compact_write(g, lake.gold, "match_day")

@@ -155,7 +155,7 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
     if target is None:
         days = [r[0] for r in batch.select("match_day").distinct().collect()]
         if days:
-            sinks.compact_write(batch, path, "match_day", mode="overwrite")
+            sinks.partitioned_write(batch, path, "match_day")
         return days
     target = sinks.add_columns(spark, target, path, batch.schema, "match_day")
     cols = target.columns
@@ -183,7 +183,7 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, guard: bool
             rewritten = (part.filter(F.col("match_day").isin(*days))
                          .join(applied_changed.select("match_id"), "match_id", "left_anti")
                          .unionByName(applied_changed.select(*cols)))
-            sinks.replace_partitions(spark, rewritten, path, "match_day", days)
+            sinks.replace_partitions(spark, rewritten, path, "match_day", days, one_file=False)
             return days
         finally:
             applied_changed.unpersist()
@@ -203,7 +203,7 @@ def _days_of(applied: DataFrame) -> list:
 def create_or_merge_silver(spark: SparkSession, path: str, batch: DataFrame) -> str:
     """First run creates silver from the batch; later runs merge into it."""
     if read_if_exists(spark, path, batch.schema) is None:
-        sinks.compact_write(batch, path, "match_day", mode="errorifexists")
+        sinks.partitioned_write(batch, path, "match_day", mode="errorifexists")
         return "created"
     upsert_silver(spark, path, batch, guard=False)
     return "merged"
@@ -312,7 +312,7 @@ def rebuild_silver(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame
 def rebuild_gold(spark: SparkSession, silver: DataFrame, path: str) -> None:
     """Replace all of gold with statistics recomputed from ``silver``."""
     gold = daily_league_stats(silver).select(*schemas.GOLD_COLUMNS)
-    sinks.overwrite_staged(spark, gold, path, "match_day")
+    sinks.overwrite_staged(spark, gold, path, "match_day", one_file=True)
 
 
 __all__ = [

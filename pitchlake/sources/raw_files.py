@@ -14,9 +14,8 @@ files were landed by another writer under their natural names.
 import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitchlake import config, schemas
 from pitchlake.functions import json_encode, stamp_day
@@ -26,43 +25,6 @@ from pitchlake.sources.tables import is_missing_path
 _STAMP_IN_PATH = r"(?:snapshot=|matches_data_)(\d{8}_\d{6})"
 
 
-def conform(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    """Project a nested value onto ``target``: unknown fields dropped, missing ones NULL.
-
-    A NULL struct stays NULL and arrays are mapped element by element, so the
-    result equals what a JSON read with the declared schema would give.
-    """
-    if source == target:
-        return value
-    if isinstance(target, T.StructType):
-        if not isinstance(source, T.StructType):
-            return F.lit(None).cast(target)
-        have = {f.name: f.dataType for f in source.fields}
-        fields = [
-            (conform(value.getField(f.name), have[f.name], f.dataType) if f.name in have
-             else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in target.fields
-        ]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(target, T.ArrayType):
-        if not isinstance(source, T.ArrayType):
-            return F.lit(None).cast(target)
-        return F.transform(value, lambda x: conform(x, source.elementType, target.elementType))
-    return value.cast(target)
-
-
-def conform_envelopes(df: DataFrame, keep=("source_file",)) -> DataFrame:
-    """Envelope rows with exactly the declared fields, plus the ``keep`` columns."""
-    have = {f.name: f.dataType for f in df.schema.fields}
-    cols = [c for c in keep if c in have]
-    for f in schemas.ENVELOPE.fields:
-        if f.name in have:
-            cols.append(conform(F.col(f.name), have[f.name], f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def source_file_from_path(path) -> Column:
     """``raw/matches_data_<stamp>.json`` for a landed file path (NULL without a stamp)."""
     stamp = F.regexp_extract(path, _STAMP_IN_PATH, 1)
@@ -130,8 +92,9 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
     ``envelopes`` needs ``source_file`` (or ``snapshot``, the stamp) and may
     carry any envelope fields; every field is kept, NULLs and non-ASCII text
     included. Each stamp goes to exactly one task and one file, named
-    ``<path>/snapshot=<stamp>/part-*``. An empty input writes no file. With
-    ``encoded``, that column already holds each envelope's JSON text.
+    ``<path>/snapshot=<stamp>/part-*``, one envelope a line, so no task ever holds a whole poll
+    in memory. An empty input writes no file. With ``encoded``, that column already holds each
+    envelope's JSON text.
     """
     cols = envelopes.columns
     stamp = (F.col("snapshot") if "snapshot" in cols
@@ -141,10 +104,9 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
     else:
         body = [c for c in cols if c not in ("source_file", "snapshot")]
         text = json_encode(F.struct(*body))
-    docs = (envelopes
-            .select(stamp.alias("snapshot"), text.alias("envelope"))
-            .groupBy("snapshot")
-            .agg(F.concat(F.lit("["), F.array_join(F.collect_list("envelope"), ","), F.lit("]"))
-                 .alias("value")))
-    (by_partition_value(docs, "snapshot").write.mode(mode).partitionBy("snapshot")
-     .option("compression", "none").text(path))
+    in_file = Window.partitionBy("snapshot").orderBy("envelope")
+    lines = (by_partition_value(envelopes.select(stamp.alias("snapshot"), text.alias("envelope")), "snapshot")
+             .select("*", F.row_number().over(in_file).alias("line"), F.lead("snapshot").over(in_file).isNull().alias("last")))
+    value = F.concat(F.when(F.col("line") == 1, "[").otherwise(","), "envelope", F.when(F.col("last"), "]").otherwise(""))
+    (lines.sortWithinPartitions("snapshot", "line").select("snapshot", value.alias("value"))
+     .write.mode(mode).partitionBy("snapshot").option("compression", "none").text(path))

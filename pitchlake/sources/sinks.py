@@ -8,9 +8,9 @@ computed with DataFrame operations and written with the stock writers:
 * replacing one partition uses a static overwrite of that partition's folder,
   which also clears it when the batch is empty (a dynamic partition overwrite
   would silently keep the old rows);
-* each partition value is written by one task, so every written partition
-  holds exactly one data file, while different partitions are written in
-  parallel.
+* partitions are written in parallel. Large tables let adaptive execution split
+  a partition value with many rows over several tasks; small tables that are
+  read whole (daily statistics, poll files) get exactly one file per value.
 
 These writers assume a single writer per table.
 """
@@ -52,11 +52,11 @@ def as_partition_value(value):
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows; earlier files are never rewritten or removed."""
-    writer = df.write.mode("append")
+    """Append rows, in few files per partition value; earlier files are never rewritten or removed."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def by_partition_value(df: DataFrame, partition_col: str) -> DataFrame:
@@ -68,18 +68,28 @@ def by_partition_value(df: DataFrame, partition_col: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
 
 
+def _routed(df: DataFrame, partition_col: str, one_file: bool) -> DataFrame:
+    """Rows of one partition value together: in one task, or in as many as their volume needs."""
+    return by_partition_value(df, partition_col) if one_file else df.hint("rebalance", partition_col)
+
+
+def partitioned_write(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite",
+                      one_file: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_col``; values with many rows are split over tasks and files."""
+    _routed(df, partition_col, one_file).write.mode(mode).partitionBy(partition_col).parquet(path)
+
+
 def compact_write(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_col`` with exactly one file per partition.
 
     Hash-repartitioning on the partition column sends each value to one task,
     so no global funnel (``coalesce(1)``) is needed.
     """
-    (by_partition_value(df, partition_col).write.mode(mode)
-     .partitionBy(partition_col).parquet(path))
+    partitioned_write(df, path, partition_col, mode, one_file=True)
 
 
 def overwrite_staged(spark: SparkSession, df: DataFrame, path: str,
-                     partition_col: str | None = None) -> str | None:
+                     partition_col: str | None = None, one_file: bool = False) -> str | None:
     """Replace the whole table at ``path`` with ``df``, which may read ``path`` itself.
 
     The new table is written beside the old one, and the two folders are swapped once it is complete, so
@@ -89,7 +99,7 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str,
     staging = _staging_path(path)
     try:
         if partition_col:
-            compact_write(df, staging, partition_col, mode="errorifexists")
+            partitioned_write(df, staging, partition_col, "errorifexists", one_file)
         else:
             df.write.mode("errorifexists").parquet(staging)
         return _swap_in(spark, staging, path)
@@ -134,14 +144,15 @@ def _swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
-                       values: list, staged: bool = True) -> None:
+                       values: list, staged: bool = True, one_file: bool = True) -> None:
     """Replace the partitions ``values`` of the table at ``path`` with the rows of ``df``.
 
     Rows must fall in ``values`` (otherwise nothing is written and an error is
     raised); partitions in ``values`` with no row in ``df`` are cleared; other
     partitions are untouched. With ``staged`` (needed whenever ``df`` reads the
     table itself) the rows go to a staging copy first; ``staged=False`` writes
-    them directly and is only for rows computed from other tables.
+    them directly and is only for rows computed from other tables. ``one_file``
+    is as in :func:`partitioned_write`.
     """
     values = [as_partition_value(v) for v in values]
     if not values:
@@ -152,7 +163,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     staging = _staging_path(path) if staged else None
     try:
         if staged:
-            compact_write(checked, staging, partition_col, mode="errorifexists")
+            partitioned_write(checked, staging, partition_col, "errorifexists", one_file)
             rows = spark.read.schema(checked.schema).parquet(staging)
         else:
             rows = checked.persist()
@@ -162,13 +173,12 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         rows = rows.drop("_outside").select(*df.columns)
         present = {r[0] for r in summary}
         if present:
-            (by_partition_value(rows, partition_col).write.mode("overwrite")
+            (_routed(rows, partition_col, one_file).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition_col).parquet(path))
         data_cols = [c for c in df.columns if c != partition_col]
-        for value in values:
-            if value not in present:
-                clear_partition(spark, rows.select(*data_cols), path, partition_col, value)
+        for value in _filled(spark, path, partition_col, [v for v in values if v not in present]):
+            clear_partition(spark, rows.select(*data_cols), path, partition_col, value)
     finally:
         if staged:
             _drop_own_dir(spark, staging)
@@ -176,6 +186,14 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
             checked.unpersist()
 
 
+def _filled(spark: SparkSession, path: str, partition_col: str, values: list) -> list:
+    """Those of ``values`` that hold rows; the first one where there is no table yet, so that an empty one is made."""
+    table = read_if_exists(spark, path) if values else None
+    if table is None:
+        return values[:1]
+    return [r[0] for r in table.filter(F.col(partition_col).isin(*values)).select(partition_col).distinct().collect()]
+
+
 def clear_partition(spark: SparkSession, like: DataFrame, path: str, partition_col: str, value) -> None:
     """Leave partition ``value`` of the table at ``path`` present but empty."""
     empty = spark.createDataFrame([], like.schema)

@@ -1,8 +1,14 @@
 """Queries without a reference statement, checked against brute-force forms or invariants."""
 
+import datetime
+import os
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.plans import jobs
+from tests.conftest import data_root
 
 
 def test_out_of_order_flag_equals_a_pairwise_check(spark, small_dir, odd_dir):
@@ -32,7 +38,6 @@ def test_elo_ratings_are_zero_sum_per_league_season(spark, small_dir):
 
 def test_weekly_ratings_equal_match_by_match_updates(spark):
     """A made-up season in which every team plays once a week; the league has no code."""
-    import datetime
     from pitchlake.operators import teams
     season = [(1, "A", "B", 2, 0), (1, "C", "D", 1, 1), (2, "B", "C", 0, 3), (2, "D", "A", 1, 0), (3, "A", "C", 2, 2)]
     start = datetime.datetime(2024, 3, 1)
@@ -50,9 +55,10 @@ def test_weekly_ratings_equal_match_by_match_updates(spark):
     assert {t: r.matches for t, r in got.items()} == {"A": 3, "B": 2, "C": 3, "D": 2}
 
 
-def test_forecast_beats_the_league_average_on_held_out_matches(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_forecast_keeps_to_the_league_average_where_teams_hardly_differ(spark, folder):
     from pitchlake.operators import teams
-    fin = jobs._finished(spark, small_dir).withColumn("_h", F.abs(F.hash("match_id")) % 5)
+    fin = jobs._finished(spark, os.path.join(data_root(), folder)).withColumn("_h", F.abs(F.hash("match_id")) % 5)
     train, test = fin.filter("_h <> 0").drop("_h"), fin.filter("_h = 0").drop("_h")
     pred = teams.final_score_forecast(train, test).join(
         test.select("match_id", "score_home", "score_away"), "match_id")
@@ -61,7 +67,25 @@ def test_forecast_beats_the_league_average_on_held_out_matches(spark, small_dir)
         F.avg((F.col("expected_home_goals") - F.col("score_home")) ** 2
               + (F.col("expected_away_goals") - F.col("score_away")) ** 2).alias("model"),
         F.avg((F.col("bh") - F.col("score_home")) ** 2 + (F.col("ba") - F.col("score_away")) ** 2).alias("base")).first()
-    assert scored.model is not None and scored.model <= scored.base * 1.10
+    assert scored.model is not None and scored.model <= scored.base * 1.02
+
+
+def test_forecast_beats_the_league_average_where_teams_differ(spark):
+    from pitchlake.operators import teams
+    # Results made up for the test: every team has a strength that its goals follow.
+    rng = np.random.default_rng(8)
+    strength = {f"T{i}": 0.4 + 0.15 * i for i in range(12)}
+    pairs = [(h, a) for h in strength for a in strength if h != a] * 3
+    rows = [(i, "X", datetime.datetime(2024, 1, 1), h, a, int(rng.poisson(1.4 * strength[h])), int(rng.poisson(strength[a])))
+            for i, (h, a) in enumerate(pairs)]
+    games = spark.createDataFrame(rows, "match_id long, competition_code string, match_timestamp_utc timestamp, "
+                                        "home_team string, away_team string, score_home long, score_away long")
+    train, test = games.where("match_id % 4 <> 0"), games.where("match_id % 4 = 0")
+    average = train.agg(F.avg("score_home"), F.avg("score_away")).first()
+    found = teams.final_score_forecast(train, test).join(test.select("match_id", "score_home", "score_away"), "match_id").collect()
+    model = np.mean([(r.expected_home_goals - r.score_home) ** 2 + (r.expected_away_goals - r.score_away) ** 2 for r in found])
+    base = np.mean([(average[0] - r.score_home) ** 2 + (average[1] - r.score_away) ** 2 for r in found])
+    assert len(found) == len(pairs) / 4 and model < 0.9 * base
 
 
 def test_partition_scoped_upsert_equals_the_whole_table_merge(spark, small_dir):
@@ -94,3 +118,33 @@ def test_title_race_equals_replaying_the_season_in_python(spark, odd_dir):
     got = {(r.competition_code, r.season, r.team, r.match_day): (r.points, r.leader_points, r.gap)
            for r in jobs.league_title_race(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_estimates_are_close_to_exact_counts(spark, small_dir, odd_dir):
+    for tables_dir in (small_dir, odd_dir):
+        m = jobs.explode_matches(jobs.raw_envelopes(spark, tables_dir))
+        names = m.select("competition_code", F.explode(F.array("match.homeTeam.name", "match.awayTeam.name")).alias("team"))
+        teams = {r[0]: r[1] for r in names.groupBy("competition_code").agg(F.countDistinct("team")).collect() if r[0] is not None}
+        got = {r.competition_code: r.approx_teams for r in jobs.approx_distinct_teams(spark, tables_dir).collect()}
+        assert got.keys() == teams.keys() and all(abs(got[c] - n) <= 0.05 * n for c, n in teams.items())
+
+        day = F.to_date(F.regexp_extract("source_file", r"(\d{8})_", 1), "yyyyMMdd")
+        days = {r[0]: r[1:] for r in m.groupBy(day).agg(F.countDistinct("match.id"), F.count("*")).collect()}
+        got = {r.business_day: r for r in jobs.approx_distinct_matches_per_day(spark, tables_dir).collect()}
+        assert got.keys() == days.keys()
+        assert all(abs(got[d].approx_matches - n) <= 0.05 * n and got[d].snapshots == rows for d, (n, rows) in days.items())
+
+
+def test_goal_quantiles_split_each_league_where_they_say(spark, small_dir):
+    finished = jobs.league_enrich(jobs._finished(spark, small_dir), jobs._leagues(spark, small_dir))
+    goals = {}
+    for r in finished.select("league_name", (F.col("score_home") + F.col("score_away")).alias("n")).collect():
+        goals.setdefault(r.league_name, []).append(r.n)
+    got = {r.league_name: r for r in jobs.approx_goal_quantiles(spark, small_dir).collect()}
+    assert got.keys() == goals.keys()
+    for league, found in goals.items():
+        assert got[league].matches == len(found)
+        for q, value in ((0.5, got[league].p50), (0.9, got[league].p90)):
+            assert value in found
+            assert sum(n < value for n in found) <= (q + 0.01) * len(found)
+            assert sum(n <= value for n in found) >= (q - 0.01) * len(found)
