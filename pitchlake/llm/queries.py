@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm import (
     bpe, hilbert, html_text, itq, line_rules, mixing, quality_model, simhash, token_shards, url_filter,
 )
+from pitchlake.session import work_dir
 
 #: Host, path and verdict of the URL rules.
 URL_RULES = [
@@ -54,8 +55,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents as token sequences of 1,024 ids in training order, one row per sequence."""
-    return token_shards.training_order(_table(spark, tables_dir, "documents"), tokenizer(), END_OF_TEXT)
+    """The documents as token sequences of 1,024 ids in training order, one row per sequence.
+
+    The sequences are written as shard files to a new folder ``token-shards-*`` among the working tables; the
+    rows are what these files hold.
+    """
+    ordered = token_shards.training_order(_table(spark, tables_dir, "documents"), tokenizer(), END_OF_TEXT)
+    folder = work_dir(spark, "token-shards")
+    n_shards = token_shards.write_shards(ordered, folder).count()
+    return token_shards.shard_rows(spark, folder, n_shards)
 
 
 def _mix(docs: DataFrame) -> tuple[dict, Column]:

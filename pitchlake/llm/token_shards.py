@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.llm import bpe
@@ -21,6 +21,7 @@ from pitchlake.llm.words import utf8
 
 ROUNDS = 4
 TOKEN_TYPE = "<u2"  # for vocabularies of up to 65,536 ids
+READ_ROWS = 1024  # sequences of a shard that are read at once
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -154,3 +155,22 @@ def read_sequences(folder: str, length: int, per_shard: int, start: int = 0):
             while ids := file.read(stride):
                 yield np.frombuffer(ids, TOKEN_TYPE)
         shard, skip = shard + 1, 0
+
+
+def shard_rows(spark: SparkSession, folder: str, n_shards: int, length: int = 1024, per_shard: int = 8192) -> DataFrame:
+    """``shard, slot, ids`` as the first ``n_shards`` files in ``folder`` hold them: one shard per partition, in slot order."""
+
+    def read(batches):
+        store, root = pa.fs.FileSystem.from_uri(folder)
+        stride = length * np.dtype(TOKEN_TYPE).itemsize
+        for shard in (s for batch in batches for s in batch.column(0).to_pylist()):
+            slot = shard * per_shard
+            with store.open_input_file(f"{root}/shard-{shard:06d}.bin") as file:
+                while data := file.read_buffer(READ_ROWS * stride):
+                    n = data.size // stride
+                    ids = pa.Array.from_buffers(pa.binary(stride), n, [None, data]).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array([shard] * n, pa.int32()), pa.array(range(slot, slot + n), pa.int64()), ids],
+                                                     ["shard", "slot", "ids"])
+                    slot += n
+
+    return spark.range(0, n_shards, 1, max(1, n_shards)).mapInArrow(read, "shard int, slot long, ids binary")

@@ -115,6 +115,16 @@ def test_sequences_hold_every_token_once_in_a_reproducible_order(spark, tmp_path
     assert tokens == want
 
 
+def test_training_sequences_are_what_the_written_shards_hold(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(queries, "work_dir", lambda _, name: f"file:{tmp_path}/{name}")
+    rows = queries.training_sequences(spark, data_dir).collect()
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    assert rows == token_shards.training_order(docs, queries.tokenizer(), queries.END_OF_TEXT).collect() != []
+    read = [ids.tobytes() for ids in token_shards.read_sequences(f"{tmp_path}/token-shards", 1024, 8192)]
+    assert read == [bytes(r.ids) for r in rows]
+    assert token_shards.shard_rows(spark, str(tmp_path), 0).count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 1000, 4097])
 def test_slots_are_a_permutation(size):
     slots = token_shards.permute(np.arange(size), size, key=3)
