@@ -8,8 +8,6 @@ scaling, relative to what is there, decides how likely its documents are to be k
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +15,10 @@ from pyspark.sql import functions as F
 from pitchlake.llm.tables import stored
 
 OTHER = "*"  # stands for NULL and for every level without a target of its own
-MAX_LEVELS = 500  # levels of a dimension with a target of their own; the smaller ones share one
 SWEEPS = 60
 TOLERANCE = 1e-3
 
-Targets = Mapping[str, Mapping[str, float]]
+Targets = Mapping[str, DataFrame]  # per dimension: level, share
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -35,74 +32,68 @@ def topic(text: Column) -> Column:
             .when(text.contains(" | "), "listing").otherwise("prose"))
 
 
+def _levels(dims: Mapping[str, Column]) -> list[Column]:
+    return [F.coalesce(c.cast("string"), F.lit(OTHER)).alias(d) for d, c in dims.items()]
+
+
 def token_sums(docs: DataFrame, dims: Mapping[str, Column], tokens: Column) -> DataFrame:
-    """Tokens per combination of levels, as a small stored table with one column per dimension and ``tokens``."""
-    named = docs.select(*[F.coalesce(c.cast("string"), F.lit(OTHER)).alias(d) for d, c in dims.items()], tokens.alias("tokens"))
+    """Tokens per combination of levels, as a stored table with one column per dimension and ``tokens``."""
+    named = docs.select(*_levels(dims), tokens.alias("tokens"))
     return stored(named.groupBy(*dims).agg(F.sum("tokens").alias("tokens")), "mixing-sums")
 
 
-def tempered_targets(sums: DataFrame, exponent: float = 0.7) -> dict[str, dict[str, float]]:
+def tempered_targets(sums: DataFrame, exponent: float = 0.7) -> dict[str, DataFrame]:
     """Shares in proportion to a power of each level's tokens: 1 keeps the mix, 0 makes all levels equal."""
-    targets = {}
-    for dim in [c for c in sums.columns if c != "tokens"]:
-        levels = (sums.where(F.col(dim) != OTHER).groupBy(dim).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-                  .orderBy(F.desc("tokens"), dim).limit(MAX_LEVELS).collect())
-        scaled = {level: tokens**exponent for level, tokens in levels}
-        targets[dim] = {level: s / sum(scaled.values()) for level, s in scaled.items()}
-    return targets
-
-
-def _level(name: Column, shares: Mapping[str, float]) -> Column:
-    return F.when(name.isin(list(shares)), name).otherwise(OTHER)
+    return {dim: stored(sums.where(F.col(dim) != OTHER).groupBy(F.col(dim).alias("level")).agg(F.sum("tokens").alias("tokens"))
+                        .where("tokens > 0").select("level", F.pow("tokens", F.lit(exponent)).alias("share")), "mixing-targets")
+            for dim in sums.columns if dim != "tokens"}
 
 
-def _factor(level: Column, factors: Mapping[str, float]) -> Column:
-    known = F.create_map(*[F.lit(x) for pair in factors.items() for x in pair]) if factors else None
-    return F.lit(1.0) if known is None else F.coalesce(F.element_at(known, level), F.lit(1.0))
+def _with_wanted(cells: DataFrame, dim: str, shares: DataFrame, group: str, wanted: str) -> DataFrame:
+    """Add the level whose target a combination counts towards, and the share of all tokens that this level should get."""
+    cells = (cells.join(shares.select(F.col("level").alias(dim), F.col("level").alias(group)), dim, "left")
+             .withColumn(group, F.coalesce(group, F.lit(OTHER))))
+    groups = (cells.groupBy(group).agg(F.sum("tokens").alias("held")).where("held > 0")
+              .join(shares.select(F.col("level").alias(group), "share"), group, "left"))
+    total, rest, named = groups.agg(F.sum("held"), F.sum(F.when(F.col("share").isNull(), F.col("held"))), F.sum("share")).first()
+    rest = (rest or 0) / (total or 1)
+    share = F.when(F.col("share").isNull(), rest).otherwise(F.col("share") * ((1 - rest) / (named or 1)))
+    return cells.join(groups.select(group, share.alias(wanted)), group, "left")
 
 
-def _product(levels: Mapping[str, Column], factors: Mapping[str, Mapping[str, float]]) -> Column:
-    return reduce(mul, [_factor(levels[d], f) for d, f in factors.items()], F.lit(1.0))
+def rake(sums: DataFrame, targets: Targets) -> DataFrame:
+    """``sums`` with a ``factor``: the weight of a combination is its tokens times its factor.
 
-
-def rake(sums: DataFrame, targets: Targets) -> dict[str, dict[str, float]]:
-    """Factors per dimension and level; a combination's weight is its tokens times the factors of its levels.
-
-    Targets are at most ``MAX_LEVELS`` per dimension, so each step brings one short list of sums here.
     Levels that hold no tokens lose their target to the others. ``*`` keeps its share unless it has a target.
+    Levels and factors stay in tables, so a dimension may have any number of levels.
     """
-    cells = stored(sums.select(*[_level(F.col(d), t).alias(d) for d, t in targets.items()], "tokens")
-                   .groupBy(*targets).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
-    factors: dict[str, dict[str, float]] = {d: {} for d in targets}
-    wanted: dict[str, dict[str, float]] = {}
+    total = float(sums.agg(F.sum("tokens")).first()[0] or 0)
+    cells = sums.withColumn("factor", F.lit(1.0))
+    for i, (dim, shares) in enumerate(targets.items()):
+        cells = _with_wanted(cells, dim, shares, f"group{i}", f"wanted{i}")
+    cells = stored(cells, "mixing-cells")
+    steps = [f"step{i}" for i in range(len(targets))]
     for _ in range(SWEEPS):
-        off = 0.0
-        for dim, shares in targets.items():
-            weight = F.col("tokens") * _product({d: F.col(d) for d in targets}, factors)
-            now = {level: w for level, w in cells.groupBy(dim).agg(F.sum(weight)).collect() if w}
-            total = sum(now.values())
-            if dim not in wanted:
-                rest = 0.0 if OTHER in shares else now.get(OTHER, 0.0) / (total or 1)
-                named = {level: share for level, share in shares.items() if level in now and share > 0}
-                scale = (1 - rest) / (sum(named.values()) or 1)
-                wanted[dim] = {OTHER: rest} | {level: share * scale for level, share in named.items()}
-            for level, w in now.items():
-                step = wanted[dim].get(level, 0.0) * total / w
-                factors[dim][level] = factors[dim].get(level, 1.0) * step
-                off = max(off, abs(step - 1))
-        if off < TOLERANCE:
+        cells = cells.drop(*steps)
+        for i, step in enumerate(steps):
+            now = cells.groupBy(f"group{i}").agg(F.sum(F.col("tokens") * F.col("factor")).alias("now"))
+            cells = (cells.join(now, f"group{i}")
+                     .withColumn(step, F.when(F.col("now") > 0, F.col(f"wanted{i}") * total / F.col("now"))).drop("now")
+                     .withColumn("factor", F.col("factor") * F.coalesce(step, F.lit(1.0))))
+        cells = stored(cells, "mixing-factors")
+        spread = cells.agg(*[F.max(s) / F.min(F.when(F.col(s) > 0, F.col(s))) for s in steps]).first()
+        if all(s is None or s < 1 + TOLERANCE for s in spread):
             break
-    return factors
+    return cells.select(*sums.columns, "factor")
 
 
-def sampling_probability(sums: DataFrame, dims: Mapping[str, Column], targets: Targets, share: float = 0.5) -> Column:
-    """The probability with which to keep a document so that the kept tokens meet the targets.
+def sampling_probability(sums: DataFrame, targets: Targets, share: float = 0.5) -> DataFrame:
+    """Per combination of levels, the ``probability`` with which to keep a document so that the kept tokens meet the targets.
 
     Probabilities are calibrated so that ``share`` of all tokens stays in expectation. A combination
     that has too few tokens for its target stays whole, and the others make up for it.
     """
-    factors = rake(sums, targets)
-    cells = sums.select("tokens", _product({d: _level(F.col(d), targets[d]) for d in dims}, factors).alias("factor"))
+    cells = rake(sums, targets)
     scale = share
     for _ in range(SWEEPS):
         whole = F.col("factor") * scale >= 1
@@ -112,8 +103,13 @@ def sampling_probability(sums: DataFrame, dims: Mapping[str, Column], targets: T
         if not free or wanted <= scale * free * (1 + TOLERANCE):
             break
         scale = wanted / free
-    levels = {d: _level(F.coalesce(dims[d].cast("string"), F.lit(OTHER)), targets[d]) for d in dims}
-    return F.least(F.lit(1.0), _product(levels, factors) * scale)
+    return cells.select(*targets, F.least(F.lit(1.0), F.col("factor") * scale).alias("probability"))
+
+
+def with_probability(docs: DataFrame, dims: Mapping[str, Column], probabilities: DataFrame) -> DataFrame:
+    """``doc, probability``: every row of ``docs`` as a struct, with the probability of its combination of levels."""
+    return (docs.select(F.struct("*").alias("doc"), *_levels(dims)).join(probabilities, list(dims), "left")
+            .select("doc", "probability"))
 
 
 def drawn(key: Column, probability: Column, seed: int = 0) -> Column:

@@ -66,24 +66,25 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_shards.shard_rows(spark, folder, n_shards)
 
 
-def _mix(docs: DataFrame) -> tuple[dict, Column]:
+def _mix(docs: DataFrame) -> tuple[dict, DataFrame]:
     dims = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(F.col("text"))}
     sums = mixing.token_sums(docs, dims, mixing.estimated_tokens(F.col("text")))
-    return dims, mixing.sampling_probability(sums, dims, mixing.tempered_targets(sums))
+    return dims, mixing.sampling_probability(sums, mixing.tempered_targets(sums))
 
 
 def balanced_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling probability and draw per document, so that large sources, languages and topics weigh less."""
     docs = _table(spark, tables_dir, "documents")
-    dims, probability = _mix(docs)
-    drawn = docs.select("doc_id", *[c.alias(d) for d, c in dims.items()],
-                        mixing.estimated_tokens(F.col("text")).alias("tokens"), probability.alias("probability"))
-    return drawn.withColumn("kept", mixing.drawn(F.col("doc_id"), F.col("probability")))
+    dims, probabilities = _mix(docs)
+    rows = docs.select("doc_id", *[c.alias(d) for d, c in dims.items()], mixing.estimated_tokens(F.col("text")).alias("tokens"))
+    return (mixing.with_probability(rows, {d: F.col(d) for d in dims}, probabilities).select("doc.*", "probability")
+            .withColumn("kept", mixing.drawn(F.col("doc_id"), F.col("probability"))))
 
 
 def draw_balanced_mix(docs: DataFrame) -> DataFrame:
     """The documents that :func:`balanced_mix` would keep, whole."""
-    return docs.where(mixing.drawn(F.col("doc_id"), _mix(docs)[1]))
+    return (mixing.with_probability(docs, *_mix(docs))
+            .where(mixing.drawn(F.col("doc.doc_id"), F.col("probability"))).select("doc.*"))
 
 
 def trained_quality_model(spark: SparkSession, tables_dir: str) -> tuple:

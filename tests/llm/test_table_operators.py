@@ -62,13 +62,17 @@ def test_url_verdicts_match_a_plain_search(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def _targets(spark, shares):
+    return {dim: spark.createDataFrame(list(levels.items()), "level string, share double") for dim, levels in shares.items()}
+
+
 def test_raked_weights_meet_every_target(spark):
     rng = random.Random(1)
     rows = [(s, lang, t, rng.randint(50, 900)) for s in "abc" for lang in ("en", "de") for t in ("x", "y")] + [("*", "en", "x", 10)]
     sums = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
     targets = {"source": {"a": 0.5, "b": 0.3, "c": 0.2, "unseen": 0.5}, "lang": {"en": 0.4, "de": 0.6}, "topic": {"x": 0.5, "y": 0.5}}
-    factors = mixing.rake(sums, targets)
-    weights = {r[:3]: r[3] * np.prod([factors[d][v] for d, v in zip(targets, r)]) for r in rows}
+    weights = {tuple(r[:3]): r.tokens * r.factor for r in mixing.rake(sums, _targets(spark, targets)).collect()}
+    assert weights.keys() == {r[:3] for r in rows}
     total, other = sum(weights.values()), 10 / sum(r[3] for r in rows)
     for k, (dim, shares) in enumerate(targets.items()):
         scale = (1 - other) / 1.0 if dim == "source" else 1
@@ -76,13 +80,24 @@ def test_raked_weights_meet_every_target(spark):
             assert sum(w for key, w in weights.items() if key[k] == level) / total == pytest.approx(shares[level] * scale, abs=0.01)
 
 
+def test_every_source_gets_its_tempered_weight(spark):
+    rows = [(f"s{i}", lang, i * n) for i in range(1, 701) for lang, n in (("en", 2), ("de", 1))]
+    sums = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    weights = {}
+    for r in mixing.rake(sums, mixing.tempered_targets(sums)).collect():
+        weights[r.source] = weights.get(r.source, 0) + r.tokens * r.factor
+    total, due = sum(weights.values()), sum(i**0.7 for i in range(1, 701))
+    assert all(weights[f"s{i}"] / total == pytest.approx(i**0.7 / due, rel=0.01) for i in range(1, 701))
+
+
 def test_the_drawn_mix_follows_its_probabilities(spark):
     docs = spark.createDataFrame([(i, "some words " * 5, "big" if i % 10 else None, "en" if i % 3 else "de") for i in range(6000)]
                                  + [(None, None, None, None)], "doc_id long, text string, source string, lang string")
     dims = {"source": F.col("source"), "lang": F.col("lang")}
     sums = mixing.token_sums(docs, dims, mixing.estimated_tokens(F.col("text")))
-    chance = mixing.sampling_probability(sums, dims, {"source": {"big": 1.0}, "lang": {"en": 0.5, "de": 0.5}})
-    kept = docs.where(mixing.drawn(F.col("doc_id"), chance)).groupBy("lang").count().collect()
+    chances = mixing.sampling_probability(sums, _targets(spark, {"source": {"big": 1.0}, "lang": {"en": 0.5, "de": 0.5}}))
+    rows = mixing.with_probability(docs, dims, chances)
+    kept = rows.where(mixing.drawn(F.col("doc.doc_id"), F.col("probability"))).groupBy("doc.lang").count().collect()
     found = {r.lang: r["count"] for r in kept if r.lang}
     assert abs(sum(found.values()) - 3000) < 150 and abs(found["en"] - found["de"]) < 150
     assert queries.draw_balanced_mix(docs.limit(0)).count() == 0
