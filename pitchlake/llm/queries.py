@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
-    bpe, hilbert, html_text, itq, line_rules, mixing, quality_model, simhash, token_shards, url_filter,
+    bpe, hilbert, html_text, itq, line_rules, mixing, quality_model, secret_scan, simhash, token_shards, url_filter,
 )
 from pitchlake.session import work_dir
 
@@ -135,3 +135,21 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page, laid out in lines."""
     return _table(spark, tables_dir, "pages").select("page_id", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts by pattern, a digest of the pattern matches, and all spans.
+
+    Spans of kind ``random`` were found by the character models alone.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    model = secret_scan.train(secret_scan.labelled_samples(docs))
+    found = docs.select("doc_id", secret_scan.scan(F.col("text"), model).alias("found"))
+    matched = F.filter("found", lambda s: s["kind"] != "random")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS[:3]],
+                        F.sha2(secret_scan.as_text(matched), 256).alias("base_sha256"),
+                        secret_scan.as_text(F.col("found")).alias("spans"))
