@@ -35,7 +35,7 @@ _WIDE_SPACE = re.compile(
 _NO_MERGE = (1 << 40, -1)
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -50,7 +50,7 @@ class ByteBpe(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         spec = json.loads(tokenizer_json)
-        model, alphabet = spec["model"], _byte_alphabet()
+        model, alphabet = spec["model"], byte_alphabet()
         as_bytes = {token: bytes(alphabet[c] for c in token) for token in model["vocab"]}
         ids = {as_bytes[token]: i for token, i in model["vocab"].items()}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
-    bpe, hilbert, html_text, itq, line_rules, mixing, quality_model, secret_scan, simhash, token_shards, url_filter,
+    bpe, hilbert, html_text, itq, line_rules, mixing, quality_model, secret_scan, simhash,
+    token_alignment, token_shards, url_filter,
 )
 from pitchlake.session import work_dir
 
@@ -153,3 +154,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS[:3]],
                         F.sha2(secret_scan.as_text(matched), 256).alias("base_sha256"),
                         secret_scan.as_text(F.col("found")).alias("spans"))
+
+
+def token_alignment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    aligned = token_alignment.align(_table(spark, tables_dir, "documents"), tokenizer(), pieces)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(F.col("groups"))
+    return (token_alignment.link_counts(aligned.withColumn("groups", digest))
+            .select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")))
