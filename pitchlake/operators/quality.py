@@ -271,3 +271,22 @@ def layer_reconciliation(feed: DataFrame, silver: DataFrame, gold: DataFrame) ->
     by_league = gold.select(F.inline(F.array(row("match_day", gold_matches=F.col("total_matches")))))
     return (by_match.union(by_league).where(F.col("match_day").isNotNull())
             .groupBy("match_day").agg(*[F.sum(c).alias(c) for c in counts]))
+
+
+def live_poll_phases(envelopes: DataFrame, gap_minutes: int = 45) -> DataFrame:
+    """Unbroken phases in which a competition was polled, with the polls and the running matches of each.
+
+    A phase has at least two polls, and each follows the one before after at most ``gap_minutes``. Codes count as given;
+    rows without a code or a readable file stamp are left out.
+    """
+    live = F.transform(F.filter("matches", lambda m: m["status"].isin("IN_PLAY", "PAUSED")), lambda m: m["id"])
+    polls = (envelopes.select("competition_code", snapshot_ts("source_file").alias("at"), F.explode_outer(live).alias("id"))
+             .where("competition_code is not null and at is not null").distinct())
+    in_time = Window.partitionBy("competition_code").orderBy("at")
+    pause = F.unix_micros("at") - F.unix_micros(F.lag("at").over(in_time))
+    begun = polls.withColumn("begins", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)))
+    phases = begun.withColumn("phase", F.count_if("begins").over(in_time))    # polls of one file share a place in the order
+    return (phases.groupBy("competition_code", "phase")
+            .agg(F.min("at").alias("phase_start"), F.max("at").alias("phase_end"), F.countDistinct("at").alias("polls"),
+                 F.countDistinct("id").alias("live_matches"))
+            .where("polls > 1").drop("phase"))

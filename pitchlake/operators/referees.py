@@ -38,3 +38,27 @@ def referee_pairings(latest: DataFrame) -> DataFrame:
         F.filter(ids, lambda b: b > a), lambda b: F.struct(a.alias("referee_a"), b.alias("referee_b")))))
     return (latest.select(F.explode(pairs).alias("pair")).groupBy("pair.referee_a", "pair.referee_b")
             .agg(F.count("*").alias("matches")))
+
+
+def double_bookings(latest: DataFrame, minutes: int = 120) -> DataFrame:
+    """Officials assigned to two matches that overlap, if each lasts ``minutes`` from its kick-off.
+
+    ``latest`` has one row per match with ``referee_ids``; cancelled matches and those without a valid kick-off are left out.
+    Time is cut into slots as long as a match. Two matches can only overlap if they start in the same
+    slot or in neighbouring ones, so an official's matches are joined by slot and not all with each other.
+    """
+    length = minutes * 60_000_000
+    start = F.unix_micros("kickoff")
+    booked = (latest.where(F.col("match_timestamp_utc").isNotNull() & ~F.col("status").eqNullSafe("CANCELLED"))
+              .select("match_id", F.col("match_timestamp_utc").alias("kickoff"),
+                      F.explode(F.array_distinct(F.array_compact("referee_ids"))).alias("referee_id"))
+              .withColumn("slot", F.floor(start / length)))
+    one = booked.select("referee_id", "slot", F.struct("match_id", "kickoff").alias("a"))
+    other = booked.select("referee_id", F.explode(F.array("slot", F.col("slot") - 1)).alias("slot"), F.col("slot").alias("own"),
+                          F.struct("match_id", "kickoff").alias("b"))
+    a, b = F.least("a", "b"), F.greatest("a", "b")    # by match_id, which comes first
+    apart = F.abs(F.unix_micros("a.kickoff") - F.unix_micros("b.kickoff"))
+    once = (F.col("own") > F.col("slot")) | (F.col("a.match_id") < F.col("b.match_id"))
+    return (one.join(other, ["referee_id", "slot"]).where(once & (apart < length))
+            .select("referee_id", a["match_id"].alias("match_a"), b["match_id"].alias("match_b"), a["kickoff"].alias("kickoff_a"),
+                    b["kickoff"].alias("kickoff_b"), F.floor((length - apart) / 60_000_000).alias("overlap_minutes")))

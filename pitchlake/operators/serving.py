@@ -4,11 +4,11 @@ All filters are on the partition column ``match_day`` first, so a scan of the
 stored tables reads one day's partition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions import (
-    crest_or_name, season_for_competition, time_or_placeholder, two_decimals,
+    business_day, crest_or_name, season_for_competition, time_or_placeholder, two_decimals,
     utc_date,
 )
 
@@ -50,6 +50,28 @@ def scoreboard(silver: DataFrame, day, league: str) -> DataFrame:
         .drop("match_timestamp_br"))
 
 
+def scoreboard_as_of(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """What was known of a competition's matches of the day at the moment each request was sent.
+
+    ``versions`` holds the row that each match had from every ``snapshot_ts`` on. A match is shown if its row at that
+    moment has the request's competition and a local kick-off date on the request's business day, whatever earlier or
+    later rows say.
+
+    The matches that were ever on a competition's board of a day are paired with that day's requests. These pairs and
+    the versions are then sorted together by match and time, and each pair takes the last version before it: no join
+    compares times.
+    """
+    board = ["competition_code", "match_day"]
+    asked = requests.select("response_id", "competition_code", F.col("fetched_at").alias("at"), business_day("fetched_at").alias("match_day"))
+    shown = ["match_timestamp_utc", "status", "home_team", "away_team", "score_home", "score_away"]
+    known = versions.select("match_id", F.col("snapshot_ts").alias("at"), F.struct("snapshot_ts", *board, *shown).alias("known"))
+    pairs = asked.join(versions.select("match_id", *board).distinct(), board).select("match_id", "at", F.struct("response_id", *board).alias("asked"))
+    in_time = Window.partitionBy("match_id").orderBy("at", F.col("asked").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = known.unionByName(pairs, allowMissingColumns=True).withColumn("known", F.last("known", ignorenulls=True).over(in_time))
+    return (both.where(" and ".join(f"asked.{c} = known.{c}" for c in board))
+            .select("asked.response_id", "match_id", "known.snapshot_ts", *[f"known.{c}" for c in shown]))
+
+
 def first_stats_row(gold: DataFrame, day, league: str) -> DataFrame:
     """The statistics row of one league and day, or no row."""
     return serve_league(serve_day(gold, day), league).limit(1)
@@ -87,6 +109,6 @@ def extract_window(silver: DataFrame, competitions, today) -> DataFrame:
 
 __all__ = [
     "distinct_leagues", "extract_window", "fill_nulls", "first_stats_row", "format_metrics",
-    "league_summary", "order_by_day_desc", "scoreboard", "serve_day",
+    "league_summary", "order_by_day_desc", "scoreboard", "scoreboard_as_of", "serve_day",
     "serve_league",
 ]

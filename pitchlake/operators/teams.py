@@ -252,3 +252,55 @@ def team_ratings(finished: DataFrame, k_factor: float = 20.0, home_advantage: fl
     matches = played.select(*league, "team", F.lit(0.0).alias("rating"), "n")
     return (ratings.withColumn("n", F.lit(0)).union(matches).groupBy(*league, "team")
             .agg(F.sum("rating").alias("rating"), F.sum("n").alias("matches")))
+
+
+def decided_results(finished: DataFrame) -> DataFrame:
+    """``winner, loser`` of every finished match that was not drawn, by lower-case name without outer spaces."""
+    team = [F.lower(F.trim(c)) for c in ("home_team", "away_team")]
+    home_won = F.col("score_home") > F.col("score_away")
+    return (finished.where("score_home <> score_away")
+            .select(F.when(home_won, team[0]).otherwise(team[1]).alias("winner"), F.when(home_won, team[1]).otherwise(team[0]).alias("loser"))
+            .where("winner <> '' and loser <> '' and winner <> loser"))
+
+
+def win_graph_rank(results: DataFrame, accuracy: float = 3e-4, steps_per_write: int = 10) -> DataFrame:
+    """Teams of ``results`` (``winner, loser``) scored by whom they beat; all scores are positive and add up to 1.
+
+    Each loser hands 85 % of its score to the teams that beat it, in equal parts per loss. Teams that never lost hand
+    theirs to all teams, and 15 % of all scores is shared out evenly. What is shared out is the same for every
+    team, so it counts as 1 until the end, when all scores are divided by their sum. Some steps are planned together,
+    then written as a table; they end once no score can be off by more than ``accuracy``, relative.
+    """
+    spark, kept = results.sparkSession, 0.85
+
+    def written(df):
+        path = work_dir(spark, "win-graph")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    beaten = results.groupBy("winner", "loser").agg(F.count("*").alias("n"))
+    record = F.explode(F.array(F.struct(F.col("winner").alias("team"), F.col("n").alias("won"), F.lit(0).alias("lost")),
+                               F.struct(F.col("loser").alias("team"), F.lit(0).alias("won"), F.col("n").alias("lost")))).alias("r")
+    teams = written(beaten.select(record).groupBy("r.team").agg(F.sum("r.won").alias("wins"), F.sum("r.lost").alias("losses")))
+    share = kept * F.col("n") / F.col("losses")
+    beaten_by = written(beaten.join(teams.select(F.col("team").alias("loser"), "losses"), "loser")
+                        .groupBy(F.col("loser").alias("team")).agg(F.collect_list(F.struct("winner", share.alias("share"))).alias("winners")))
+    scores = teams.select("team", F.lit(1.0).alias("gain"), F.lit(1.0).alias("score"))
+    none = F.array().cast(beaten_by.schema["winners"].dataType)
+
+    def step(scores):
+        """Every team passes on what it gained in the last step. The plan reads ``scores`` once, so steps can be chained."""
+        own = F.struct("team", F.lit(0.0).alias("gain"), "score")
+        passed = F.transform(F.coalesce("winners", none), lambda w: F.struct(
+            w["winner"].alias("team"), (w["share"] * F.col("gain")).alias("gain"), F.lit(0.0).alias("score")))
+        return (scores.join(beaten_by, "team", "left").select(F.inline(F.concat(F.array(own), passed)))
+                .groupBy("team").agg(F.sum("gain").alias("gain"), (F.sum("score") + F.sum("gain")).alias("score")))
+
+    while True:
+        for _ in range(steps_per_write):
+            scores = step(scores)
+        scores = written(scores)
+        # All later gains together are at most the last one times the greatest score.
+        total, left = scores.agg(F.sum("score"), F.max(F.col("gain") / F.col("score")) * F.max("score")).first()
+        if total is None or left <= accuracy:
+            return teams.join(scores, "team").select("team", "wins", "losses", (F.col("score") / F.lit(total)).alias("score"))

@@ -19,7 +19,7 @@ from pitchlake.functions import (
     round_half_up_ratio, season_for_competition, snapshot_name, snapshot_ts, stamp_day,
     time_or_placeholder, to_local_time, utc_date, window_bounds,
 )
-from pitchlake.operators import clubs, history, quality, referees, serving, stats, teams
+from pitchlake.operators import clubs, history, quality, referees, serving, sketches, stats, teams
 from pitchlake.operators.enrich import fixed_leagues, league_enrich
 from pitchlake.operators.latest import latest_per_key
 from pitchlake.operators.matches import (
@@ -262,6 +262,16 @@ def goals_by_kickoff_hour(spark, tables_dir):
     return stats.goals_by_kickoff_hour(league_enrich(latest, _leagues(spark, tables_dir)))
 
 
+def goal_subtotals(spark, tables_dir):
+    """Matches and goals by league, season and month, with all subtotals."""
+    return stats.goal_subtotals(_latest_valid_enriched(spark, tables_dir))
+
+
+def scoring_shifts(spark, tables_dir):
+    """The day on which each league's scoring level changed most."""
+    return stats.scoring_shifts(read_table(spark, tables_dir, "league_day_stats"))
+
+
 def rolling_league_goals(spark, tables_dir):
     return stats.rolling_league_goals(read_table(spark, tables_dir, "league_day_stats"))
 
@@ -301,6 +311,16 @@ def team_ratings(spark, tables_dir):
     return teams.team_ratings(_finished(spark, tables_dir))
 
 
+def win_graph_rank(spark, tables_dir):
+    """Teams of all leagues ranked by whom they beat."""
+    return teams.win_graph_rank(teams.decided_results(_finished(spark, tables_dir)))
+
+
+def club_name_matching(spark, tables_dir):
+    """Names under which the feed may list one club, because of typing errors or short forms."""
+    return clubs.similar_name_groups(clubs.team_names(explode_matches(raw_envelopes(spark, tables_dir))))
+
+
 def final_score_forecast(spark, tables_dir):
     """Expected goals for every match whose latest snapshot is not yet played."""
     latest = _latest(_flat(spark, tables_dir))
@@ -335,6 +355,14 @@ def approx_distinct_matches_per_day(spark, tables_dir):
                  F.count(F.lit(1)).alias("snapshots")))
 
 
+def match_count_any_range(spark, tables_dir):
+    """Distinct matches that the feed mentions in any range of weeks, from stored summaries of single days."""
+    envelopes, path = raw_envelopes(spark, tables_dir), work_dir(spark, "summaries") + "/days"
+    sketches.store_day_summaries(spark, envelopes, path)
+    first, last = envelopes.select(stamp_day("source_file").alias("d")).agg(F.min("d"), F.max("d")).first()
+    return sketches.matches_per_week_range(sinks.read_back(spark, path), first, last)
+
+
 # history
 
 def _snapshots(spark, tables_dir):
@@ -357,6 +385,16 @@ def rescheduled_matches(spark, tables_dir):
     return history.rescheduled_matches(_snapshots(spark, tables_dir), local_match_day)
 
 
+def lead_changes(spark, tables_dir):
+    """Matches in which a lead was lost or changed hands, as far as the snapshots show it."""
+    return history.lead_changes(history.match_versions(_flat(spark, tables_dir)))
+
+
+def scoreboard_as_of(spark, tables_dir):
+    """The scoreboard of each request's competition as it was known when the request was sent."""
+    return serving.scoreboard_as_of(history.match_versions(_flat(spark, tables_dir)), read_table(spark, tables_dir, "api_responses"))
+
+
 def late_result_audit(spark, tables_dir):
     """Matches whose newest information came in a file of a later business day."""
     f = _flat(spark, tables_dir).filter(F.col("match_id").isNotNull()
@@ -451,11 +489,24 @@ def layer_reconciliation(spark, tables_dir):
         read_table(spark, tables_dir, "league_day_stats"))
 
 
+def _latest_with_referee_ids(spark, tables_dir):
+    rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True, crests=True))
+    return _latest(flatten_match(rows.withColumn("referee_ids", F.col("match.referees.id"))))
+
+
 def referee_pairings(spark, tables_dir):
     """How often two officials were assigned to the same match, from each match's latest snapshot."""
-    rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True, crests=True))
-    ids = rows.withColumn("referee_ids", F.col("match.referees.id"))
-    return referees.referee_pairings(_latest(flatten_match(ids)))
+    return referees.referee_pairings(_latest_with_referee_ids(spark, tables_dir))
+
+
+def referee_double_bookings(spark, tables_dir, minutes=120):
+    """Officials assigned to matches that overlap in time."""
+    return referees.double_bookings(_latest_with_referee_ids(spark, tables_dir), minutes)
+
+
+def live_poll_phases(spark, tables_dir, gap_minutes=45):
+    """Unbroken phases of live polling per competition, with the running matches each one caught."""
+    return quality.live_poll_phases(raw_envelopes(spark, tables_dir), gap_minutes)
 
 
 def arrival_event_dedup(spark, tables_dir):
