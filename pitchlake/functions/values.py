@@ -69,9 +69,18 @@ def json_encode(value) -> Column:
     return F.to_json(_col(value), {"ignoreNullFields": "false"})
 
 
+def is_json(text) -> Column:
+    """True when the text is one whole JSON value, with nothing after it.
+
+    Spark's JSON functions stop reading at the end of the first value. As the only element of an array, the
+    text must be valid up to its end.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object (truncated text, HTML and arrays do not)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one whole JSON object (truncated text, HTML, arrays and objects with text after them are not)."""
+    return is_json(text) & F.json_object_keys(_col(text)).isNotNull()
 
 
 def json_matches(text) -> Column:

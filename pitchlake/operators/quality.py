@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import config
 from pitchlake.functions import (
-    business_day, fits_int32, is_json_object, is_valid_iso_date, json_matches, parse_kickoff,
+    business_day, fits_int32, is_json, is_json_object, is_valid_iso_date, json_matches, parse_kickoff,
     snapshot_ts, utc_date,
 )
 from pitchlake.functions import stamp_day as stamp_day_of
@@ -91,7 +91,8 @@ def unknown_competition_report(envelopes: DataFrame, leagues: DataFrame) -> Data
                    F.sum(match_count("matches")).cast("bigint").alias("matches")))
     unknown = counts.join(broadcast_if_small(dim.select("competition_code")), "competition_code", "left_anti")
     probable = broadcast_if_small(dim.select(F.col("competition_code").alias("probable_code")))
-    return (unknown.join(probable, F.upper(F.trim("competition_code")) == F.col("probable_code"), "left")
+    trimmed = F.regexp_replace("competition_code", r"(?U)^\s+|\s+$", "")
+    return (unknown.join(probable, F.upper(trimmed) == F.col("probable_code"), "left")
             .select("competition_code", "envelopes", "matches", "probable_code"))
 
 
@@ -114,7 +115,7 @@ def response_outcome(status_code="status_code", body="body"):
     return (F.when(s.isNull(), "connection_error")
             .when(s == 429, "rate_limited")
             .when(s != 200, "other_error")
-            .when(b.isNull() | ~is_json_object(b), "unreadable")
+            .when(~is_json(b), "unreadable")
             .when(F.coalesce(n, F.lit(0)) > 0, "ok_with_matches")
             .otherwise("ok_empty"))
 

@@ -76,7 +76,7 @@ def _latest(flat: DataFrame) -> DataFrame:
 
 
 def _latest_with_referees(spark, tables_dir):
-    rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True))
+    rows = explode_matches(raw_envelopes(spark, tables_dir, referees=True, crests=True))
     return _latest(flat_with(rows, "referees"))
 
 
@@ -180,8 +180,7 @@ def snapshot_name_job(spark, tables_dir):
 # projections of the feed
 
 def explode_matches_job(spark, tables_dir):
-    m = explode_matches(read_table(spark, tables_dir, "raw_envelopes").select(
-        "source_file", "competition_code", "season", "matches"))
+    m = explode_matches(raw_envelopes(spark, tables_dir))
     return m.select("source_file", "competition_code", "season", F.col("pos").cast("int").alias("pos"),
                     F.col("match.id").alias("id"), F.col("match.utcDate").alias("utcDate"),
                     F.col("match.status").alias("status"))
@@ -218,7 +217,7 @@ def lineage_columns(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
 
 
 def raw_day_scan_job(spark, tables_dir, day=DEFAULT_DAY):
-    raw = read_table(spark, tables_dir, "raw_envelopes")
+    raw = read_table(spark, tables_dir, "raw_envelopes", schemas.raw_table(referees=False, crests=False))
     return raw_day_scan(raw, day).select("source_file", "competition_code", "extraction_date",
                                          "season", match_count("matches").alias("match_count"))
 
@@ -340,19 +339,18 @@ def approx_goal_quantiles(spark, tables_dir):
 
 
 def approx_distinct_teams(spark, tables_dir):
-    m = explode_matches(raw_envelopes(spark, tables_dir))
-    names = m.select("competition_code", F.explode(F.array(
-        F.col("match.homeTeam.name"), F.col("match.awayTeam.name"))).alias("team"))
+    names = raw_envelopes(spark, tables_dir).select("competition_code", F.explode_outer(F.concat(
+        "matches.homeTeam.name", "matches.awayTeam.name")).alias("team"))
     return (names.filter(F.col("competition_code").isNotNull())
             .groupBy("competition_code")
             .agg(F.approx_count_distinct("team", 0.01).cast("double").alias("approx_teams")))
 
 
 def approx_distinct_matches_per_day(spark, tables_dir):
-    m = explode_matches(raw_envelopes(spark, tables_dir))
-    return (m.groupBy(stamp_day("source_file").alias("business_day"))
-            .agg(F.approx_count_distinct("match.id", 0.01).cast("double").alias("approx_matches"),
-                 F.count(F.lit(1)).alias("snapshots")))
+    m = raw_envelopes(spark, tables_dir).select(stamp_day("source_file").alias("business_day"), F.posexplode_outer("matches.id").alias("pos", "id"))
+    return (m.groupBy("business_day")
+            .agg(F.approx_count_distinct("id", 0.01).cast("double").alias("approx_matches"),
+                 F.count("pos").alias("snapshots")))
 
 
 def match_count_any_range(spark, tables_dir):
@@ -397,14 +395,9 @@ def scoreboard_as_of(spark, tables_dir):
 
 def late_result_audit(spark, tables_dir):
     """Matches whose newest information came in a file of a later business day."""
-    f = _flat(spark, tables_dir).filter(F.col("match_id").isNotNull()
-                                       & F.col("match_timestamp_utc").isNotNull())
-    cols = ["match_id", "snapshot_ts", "source_file", "pos", "status", "score_home",
-            "score_away", "match_day", "file_day"]
-    order = ["snapshot_ts", "source_file", "pos"]
-    kept = latest_per_key(f.filter(F.col("match_day") == F.col("file_day")).select(*cols),
-                          "match_id", order)
-    newest = latest_per_key(f.select(*cols), "match_id", order)
+    f = _flat(spark, tables_dir, crests=True).filter(F.col("match_timestamp_utc").isNotNull())
+    kept = _latest(f.filter(F.col("match_day") == F.col("file_day")))
+    newest = _latest(f)
     n = newest.alias("n")
     k = kept.alias("k")
     j = n.join(k, "match_id", "left")
@@ -458,7 +451,7 @@ def duplicate_envelope_audit(spark, tables_dir):
 
 
 def unknown_competition_report(spark, tables_dir):
-    return quality.unknown_competition_report(read_table(spark, tables_dir, "raw_envelopes"),
+    return quality.unknown_competition_report(raw_envelopes(spark, tables_dir),
                                               _leagues(spark, tables_dir))
 
 

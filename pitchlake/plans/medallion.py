@@ -226,22 +226,24 @@ def medallion_run(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
     """
     day = as_date(day)
     report = RunReport(day=day)
-    day_envelopes = raw_day_scan(envelopes, day)
-    gold_schema = schemas.GOLD
-    if day_envelopes.limit(1).count() == 0:
-        report.notes.append("no raw file for the day; nothing changed")
-        return spark.createDataFrame([], gold_schema), report
-    report.has_files = True
-    report.files_appended = append_new_files(spark, lake.bronze, day_envelopes, run_ts, [day])
-
-    flat = flat_matches(day_envelopes, extra).filter(F.col("match_day") == F.lit(day))
-    counts = id_drop_counts(flat).first()
-    report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
-
-    batch = silver_rows(flat, leagues, run_ts, extra or ()).checkpoint()
-    upsert_silver(spark, lake.silver, batch, guard=True)
-    gold = daily_league_stats(batch).select(*schemas.GOLD_COLUMNS)
-    sinks.replace_day(spark, gold, lake.gold, day, staged=False)    # computed from the batch only
+    day_envelopes = raw_day_scan(envelopes, day).persist()    # read once, used by every step
+    try:
+        if day_envelopes.limit(1).count() == 0:
+            report.notes.append("no raw file for the day; nothing changed")
+            return spark.createDataFrame([], schemas.GOLD), report
+        report.has_files = True
+        report.files_appended = append_new_files(spark, lake.bronze, day_envelopes, run_ts, [day])
+
+        flat = flat_matches(day_envelopes, extra).filter(F.col("match_day") == F.lit(day))
+        counts = id_drop_counts(flat).first()
+        report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
+
+        batch = silver_rows(flat, leagues, run_ts, extra or ()).checkpoint()
+        upsert_silver(spark, lake.silver, batch, guard=True)
+        gold = daily_league_stats(batch).select(*schemas.GOLD_COLUMNS)
+        sinks.replace_day(spark, gold, lake.gold, day, staged=False)    # computed from the batch only
+    finally:
+        day_envelopes.unpersist()
     stored = sinks.read_back(spark, lake.gold)
     return stored.filter(F.col("match_day") == F.lit(day)).select(*schemas.GOLD_COLUMNS), report
 

@@ -16,17 +16,20 @@ WITH m AS (
 ), loc AS (
   SELECT *, timezone('America/Sao_Paulo', timezone('UTC', kickoff)) AS local_ts FROM flat
 ), valid AS (
-  SELECT match_id, snapshot_ts, source_file, pos, status, score_home, score_away, CAST(local_ts AS DATE) AS match_day,
+  SELECT match_id, snapshot_ts, source_file, pos, competition_code, season, kickoff, status, home_team, away_team,
+         score_home, score_away, logo_home, logo_away, CAST(local_ts AS DATE) AS match_day,
          CAST(snapshot_ts - INTERVAL 3 HOUR AS DATE) AS file_day
   FROM loc WHERE match_id IS NOT NULL AND kickoff IS NOT NULL
 ), newest AS (
   SELECT * FROM valid
   QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY snapshot_ts DESC, source_file DESC, pos DESC,
-    status DESC NULLS LAST, score_home DESC NULLS LAST, score_away DESC NULLS LAST, match_day DESC) = 1
+    competition_code DESC NULLS LAST, season DESC NULLS LAST, kickoff DESC, status DESC NULLS LAST, home_team DESC NULLS LAST,
+    away_team DESC NULLS LAST, score_home DESC NULLS LAST, score_away DESC NULLS LAST, logo_home DESC NULLS LAST, logo_away DESC NULLS LAST) = 1
 ), kept AS (
   SELECT * FROM valid WHERE match_day = file_day
   QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY snapshot_ts DESC, source_file DESC, pos DESC,
-    status DESC NULLS LAST, score_home DESC NULLS LAST, score_away DESC NULLS LAST) = 1
+    competition_code DESC NULLS LAST, season DESC NULLS LAST, kickoff DESC, status DESC NULLS LAST, home_team DESC NULLS LAST,
+    away_team DESC NULLS LAST, score_home DESC NULLS LAST, score_away DESC NULLS LAST, logo_home DESC NULLS LAST, logo_away DESC NULLS LAST) = 1
 )
 SELECT n.match_id, k.status AS kept_status, k.score_home AS kept_score_home, k.score_away AS kept_score_away,
        n.status AS newest_status, n.score_home AS newest_score_home, n.score_away AS newest_score_away,

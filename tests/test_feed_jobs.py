@@ -121,3 +121,47 @@ def test_a_day_of_raw_files_is_found_by_a_range_in_the_scan(spark, small_dir):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(source_file,raw/matches_data_20240315)" in text
     assert "LessThan(source_file,raw/matches_data_20240316)" in text
+
+
+def _responses(spark, tmp_path, bodies):
+    folder = str(tmp_path / "answers")
+    now = datetime.datetime(2024, 3, 15, 8)
+    spark.createDataFrame([(i, "BSA", now, 2024, "2024-03-15", "2024-03-16", 200, body) for i, body in enumerate(bodies)],
+                          "response_id long, competition_code string, fetched_at timestamp, season long, date_from string, date_to string,"
+                          " status_code int, body string").write.parquet(f"{folder}/api_responses.parquet")
+    return folder
+
+
+def test_a_body_with_text_after_the_json_is_unreadable(spark, tmp_path):
+    bodies = ['{"matches":[{"id":1}]}', '{"matches":[{"id":1}]} trailing', '{"matches":[{"id":1}]}{}', "[]", '"x"', "", None, '{"matches":[{"id":1}', " {} \n"]
+    folder = _responses(spark, tmp_path, bodies)
+    assert rows(jobs.json_match_count_job(spark, folder)) == [(i, int(i == 0)) for i in range(len(bodies))]
+    assert [r.response_id for r in jobs.responses_to_envelopes(spark, folder).collect()] == [0]
+    summary = jobs.response_status_summary(spark, folder).first()
+    assert (summary.attempts, summary.ok_with_matches, summary.ok_empty, summary.unreadable) == (9, 1, 3, 5)
+
+
+def test_codes_and_days_without_matches_have_an_estimate(spark, tmp_path):
+    folder = feed(spark, tmp_path, [envelope("20240315_050000", match(10), match(None)), envelope("20240316_050000", code="CL")])
+    assert rows(jobs.approx_distinct_teams(spark, folder)) == [("BSA", 2.0), ("CL", 0.0)]
+    assert rows(jobs.approx_distinct_matches_per_day(spark, folder)) == [(DAY, 1.0, 2), (datetime.date(2024, 3, 16), 0.0, 0)]
+
+
+def test_any_white_space_around_a_code_is_forgiven(spark, tmp_path):
+    folder = feed(spark, tmp_path, [envelope("20240315_050000", match(10), code="\tbsa \xa0"), envelope("20240315_050000", code="X")])
+    found = {r.competition_code: (r.envelopes, r.matches, r.probable_code) for r in jobs.unknown_competition_report(spark, folder).collect()}
+    assert found == {"\tbsa \xa0": (1, 1, "BSA"), "X": (1, 0, None)}
+
+
+def test_copies_in_one_file_are_told_apart_by_their_season(spark, tmp_path):
+    late = "20240316_050000"
+    folder = feed(spark, tmp_path, [envelope("20240315_050000", match(10, status="TIMED")),
+                                    envelope(late, match(10, 1, 0, status="FINISHED"), season=2024), envelope(late, match(10, status="TIMED"), season=2023)])
+    assert [(r.kept_status, r.newest_status) for r in jobs.late_result_audit(spark, folder).collect()] == [("TIMED", "FINISHED")]
+
+
+def test_scans_leave_out_what_a_job_does_not_show(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    texts = [plan(job(spark, small_dir)) for job in (jobs.explode_matches_job, jobs.raw_day_scan_job, jobs.unknown_competition_report)]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert all("utcDate" in t and "referees" not in t and "crest" not in t for t in texts)
