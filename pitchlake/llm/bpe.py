@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ _WORDS = regex.compile(
 _WIDE_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _NO_MERGE = (1 << 40, -1)
+LONG_WORD = 100  # bytes from which a word's merges are kept in a heap
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -111,6 +113,8 @@ class ByteBpe(dict):
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Join the neighbours that come first in the merge list until no pair of them is in it."""
+        if len(ids) > LONG_WORD:
+            return self._merge_long(ids)
         merges = self.merges
         found = [merges.get(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
         while found and (best := min(found)) is not _NO_MERGE:
@@ -123,6 +127,25 @@ class ByteBpe(dict):
                 found[i] = merges.get((ids[i], ids[i + 1]), _NO_MERGE)
         return ids
 
+    def _merge_long(self, ids: list[int | None]) -> list[int]:
+        """The merges of :meth:`_merge` in the same order, from a heap: its time hardly grows faster than the word."""
+        merges, n = self.merges, len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        heapify(heap)
+        while heap:
+            _, merged, i, pair = heappop(heap)
+            j = after[i]
+            if j == n or (ids[i], ids[j]) != pair:
+                continue  # one of the two has been merged with another neighbour
+            ids[i], ids[j], after[i] = merged, None, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < n and (pair := (ids[left], ids[right])) in merges:
+                    heappush(heap, (*merges[pair], left, pair))
+        return [i for i in ids if i is not None]
+
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> ByteBpe:

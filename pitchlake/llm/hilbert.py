@@ -49,8 +49,19 @@ def curve_index(point: Sequence[int], bits: int) -> int:
     return index
 
 
+def shard_and_slot(position: Column, total: int, n_shards: int) -> tuple[Column, Column]:
+    """The shard of a row by its place among ``total`` rows, and its place in that shard. Shards differ by one row at most."""
+    total = F.lit(max(total, 1)).cast("long")
+    shard = F.call_function("div", position * n_shards, total)
+    return shard.cast("int"), position - F.call_function("div", shard * total + (n_shards - 1), F.lit(n_shards).cast("long"))
+
+
 def sortable(value: Column, kind: str) -> Column:
-    """A column as a long in the same order: numbers as they are, texts by their first seven bytes, NULL first."""
+    """A column as a long in the same order: numbers and times as they are, texts by their first seven bytes, NULL first."""
+    if kind == "date":
+        value = F.unix_date(value)
+    elif kind.startswith("timestamp"):
+        value = F.unix_micros(value.cast("timestamp"))
     if kind == "string":
         start = F.hex(F.substring(F.encode(value, "UTF-8"), 1, 7))
         value = F.conv(F.rpad(start, 14, "0"), 16, 10)
@@ -89,9 +100,8 @@ def assign_shards(docs: DataFrame, dims: Sequence[str], n_shards: int, id_col: s
     order = Window.partitionBy("curve", "piece").orderBy("doc_id", "text_crc32", "size")
     placed = (rows.withColumn("rank", F.row_number().over(order)).join(before, ["curve", "piece"])
               .withColumn("position", F.col("before") + F.col("rank") - 1))
-    return (placed.withColumn("shard", F.expr(f"cast(position * {n_shards} div {max(total, 1)} as int)"))
-            .withColumn("slot", F.expr(f"position - (shard * {total} + {n_shards - 1}) div {n_shards}"))
-            .select("doc_id", "size", "text_crc32", "shard", "slot", "position"))
+    shard, slot = shard_and_slot(F.col("position"), total, n_shards)
+    return placed.select("doc_id", "size", "text_crc32", shard.alias("shard"), slot.alias("slot"), "position")
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:

@@ -8,6 +8,7 @@ line around paragraphs and headings, list items get a marker and an indent, and
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ IMPLIED_END = {
 #: Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = BLOCKS - {"body", "caption", "html", "option", "tbody", "td", "tfoot", "th", "thead", "tr"}
 _PARAGRAPH_SCOPE = {"button", "td", "th", "caption", "table"}
-MAX_DEPTH = 200  # deeper elements are laid out inside the one at this depth
+MAX_DEPTH = 200  # what deeper elements hold is laid out as part of the one at this depth
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _UNFINISHED = re.compile(r"<[a-zA-Z/][^<>]*\Z")  # a tag that the page's end cuts off
 _GAP = re.compile(r"[ \t\n\r\f\v]+")
@@ -51,10 +52,14 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("html")
         self.open = [self.root]
+        self.n_open = Counter()
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
+        if not any(self.n_open[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
+                self.n_open.subtract(node.tag for node in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth].tag in scope:
@@ -66,12 +71,19 @@ class _Tree(HTMLParser):
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, _PARAGRAPH_SCOPE)
         if tag in BLOCKS and self.open[-1].tag == "head":
-            self.open.pop()
+            self.n_open[self.open.pop().tag] -= 1
         attrs = dict(attrs)
         node = _Node(tag, tag in HIDDEN or "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or "")))
-        self.open[-1].parts.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        around = self.open[-1].parts
+        if len(self.open) < MAX_DEPTH or node.hidden or tag in VOID:
+            around.append(node)
+        else:
+            if tag in BLOCKS:
+                around.append(_Node("br"))
+            node.parts = around
+        if tag not in VOID:
             self.open.append(node)
+            self.n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML

@@ -208,3 +208,28 @@ def test_pipeline_stages_keep_columns_and_filter(spark, data_dir):
 def test_pipeline_end_to_end(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir)
     assert encoded.where("n_tokens > 0").count() == encoded.count() > 100
+
+
+def test_shards_of_billions_of_rows_are_even_and_without_gaps(spark):
+    total, n = 3_000_000_001, 24
+    edges = sorted({p for k in range(n + 1) for p in (-(-k * total // n) - 1, -(-k * total // n)) if 0 <= p < total})
+    shard, slot = hilbert.shard_and_slot(F.col("p"), total, n)
+    found = spark.createDataFrame([(p,) for p in edges], "p long").select("p", shard.alias("shard"), slot.alias("slot")).orderBy("p").collect()
+    ends = {}
+    for row in found:
+        assert row.slot == 0 if row.shard not in ends else row.slot > 0
+        ends[row.shard] = row.slot + 1
+    assert sorted(ends) == list(range(n)) and sum(ends.values()) == total and max(ends.values()) - min(ends.values()) <= 1
+
+
+def test_dates_and_times_are_dimensions(spark):
+    rows = spark.range(40).selectExpr("id as doc_id", "cast(id as string) as text", "date_add(date'2024-01-01', cast(id as int)) as day", "timestamp_seconds(id) as at")
+    found = hilbert.assign_shards(rows, ["day", "at"], 4).groupBy("shard").count().collect()
+    assert sorted(r["count"] for r in found) == [10] * 4
+
+
+def test_a_text_stays_when_its_id_repeats_with_another_text(spark):
+    docs = spark.createDataFrame([(3, "one two three four"), (5, "one two three four"), (5, "something else entirely now"), (None, None), (None, "x y z"), (7, None)],
+                                 "doc_id long, text string")
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert {(3, "one two three four"), (5, "something else entirely now"), (None, "x y z")} <= kept and len(kept) == 4

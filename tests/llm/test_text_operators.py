@@ -129,3 +129,17 @@ def test_training_sequences_are_what_the_written_shards_hold(spark, data_dir, mo
 def test_slots_are_a_permutation(size):
     slots = token_shards.permute(np.arange(size), size, key=3)
     assert sorted(slots.tolist()) == list(range(size))
+
+
+def test_a_word_of_a_megabyte_is_encoded_like_any_other():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = bpe.encoder(bpe.read_tokenizer(path)), Tokenizer.from_file(path)
+    rng = random.Random(4)
+    for word in ("".join(rng.choices("etaoinshr", k=1_000_000)), "ab" * 5000, "a" * 9999, "!" * 301):
+        assert np.frombuffer(encoder.encode(word.encode()), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+def test_hidden_parts_of_deeply_nested_pages_stay_hidden():
+    page = "<p>one" + "<font>" * 400 + "<script>no()</script>two<b style='display:none'>no <i>no</i></b><div>three</div>" + "</font>" * 400 + "<p>four"
+    assert [line for line in html_text.page_text(page).split("\n") if line] == ["onetwo", "three", "four"]
+    assert html_text.page_text("<font><div>" * 50_000 + "end").split() == ["end"]
