@@ -31,9 +31,12 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group with nearly equal fingerprints.
 
-    A document without an id is known by a hash of its text.
+    Documents are told apart by id and text, so one whose id repeats with another text stays. A document without an id is
+    known by a hash of its text.
     """
-    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "text")
+    digest = F.xxhash64("text")
+    key = F.struct(F.coalesce("doc_id", digest).alias("id"), digest.alias("digest"))
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"), "text")
     groups = simhash.near_duplicate_groups(keyed, "key", "text", shingle=3, radius=2)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
     return keyed.drop("text").join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
