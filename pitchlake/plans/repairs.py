@@ -61,3 +61,22 @@ def repair_late_results(spark: SparkSession, envelopes: DataFrame, leagues: Data
     sinks.replace_partitions(spark, daily_league_stats(touched).select(*schemas.GOLD_COLUMNS), lake.gold,
                              "match_day", days, staged=False)
     return sinks.read_back(spark, lake.gold).where(F.col("match_day").isin(*days)).select(*schemas.GOLD_COLUMNS)
+
+
+def apply_league_table(spark: SparkSession, leagues: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Store the names of a changed league table in silver, and recompute the gold days on which a name changes.
+
+    Every match takes the name of its exact competition code, or NULL without one. Returns the gold rows of
+    the days it touched. Gold is written first: if a run stops in between, silver still shows what is left to do, and
+    the next run repeats it. A run without changes writes nothing.
+    """
+    silver = sinks.read_back(spark, lake.silver)
+    renamed = league_enrich(silver.withColumnRenamed("league_name", "old_name"), leagues)
+    changed = renamed.where(~F.col("league_name").eqNullSafe(F.col("old_name")))
+    days = [r[0] for r in changed.select("match_day").distinct().collect()]
+    if not days:
+        return spark.createDataFrame([], schemas.GOLD)
+    rows = renamed.where(F.col("match_day").isin(*days)).select(*silver.columns)
+    sinks.replace_partitions(spark, daily_league_stats(rows).select(*schemas.GOLD_COLUMNS), lake.gold, "match_day", days, staged=False)
+    sinks.replace_partitions(spark, rows, lake.silver, "match_day", days, one_file=False)
+    return sinks.read_back(spark, lake.gold).where(F.col("match_day").isin(*days)).select(*schemas.GOLD_COLUMNS)
