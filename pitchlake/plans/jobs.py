@@ -43,9 +43,9 @@ SILVER_SQL_VIEW = "stored_matches"
 DAILY_STATS_SQL = f"""
 WITH daily AS (
   SELECT league_name, match_day, count(match_id) AS total_matches,
-         sum(ifnull(score_home, 0) + ifnull(score_away, 0)) AS total_goals
+         sum(coalesce(score_home, 0) + coalesce(score_away, 0)) AS total_goals
   FROM {SILVER_SQL_VIEW}
-  GROUP BY ALL
+  GROUP BY league_name, match_day
 )
 SELECT league_name, match_day, total_matches, total_goals,
        (200 * total_goals + total_matches) div (2 * total_matches) / 100D AS avg_goals_match
