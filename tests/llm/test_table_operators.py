@@ -191,6 +191,22 @@ def test_similar_vectors_match_all_pairs(spark):
     assert itq.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_codes_are_joined_without_the_driver(spark):
+    codes = spark.range(300).selectExpr("id as node", "1 as label", "id % 100 as code")
+    pairs = itq.near_codes(codes)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == pairs.distinct().count() == 300 * 299 // 2  # they differ in the last piece only
+
+
+def test_training_sample_is_the_smallest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(itq, "TRAINING_ROWS", 200)
+    rows = spark.range(2000).selectExpr("id as node", "array(float(id)) as vector")
+    expected = rows.orderBy(F.xxhash64("node")).limit(200).select("vector").collect()
+    assert itq._training_sample(rows) == expected
+    same_id = rows.withColumn("node", F.lit(7).cast("long"))
+    assert len(itq._training_sample(same_id)) == 200
+
+
 def test_pipeline_stages_keep_columns_and_filter(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
