@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
+from pitchlake.operators import quality
 from pitchlake.plans import jobs
 from pitchlake.session import work_dir
 from pitchlake.sources import sinks
@@ -165,3 +166,14 @@ def test_scans_leave_out_what_a_job_does_not_show(spark, small_dir):
     texts = [plan(job(spark, small_dir)) for job in (jobs.explode_matches_job, jobs.raw_day_scan_job, jobs.unknown_competition_report)]
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert all("utcDate" in t and "referees" not in t and "crest" not in t for t in texts)
+
+
+def test_duplicate_audit_compares_digests(spark):
+    twice = envelope("20240315_050000", match(1), match(2))
+    other = envelope("20240315_080000", match(1))
+    changed = envelope("20240315_080000", match(1, 1, None))
+    swapped = envelope("20240315_080000", match(1, None, 1))
+    feed = spark.createDataFrame([twice, twice, other, changed, swapped, envelope("20240315_200000", match(3))], schemas.RAW_TABLE)
+    audit = quality.duplicate_envelope_audit(feed)
+    assert rows(audit.select("copies", "identical", "match_rows")) == [(2, True, 4), (3, False, 3)]
+    assert "min(struct(" not in audit._jdf.queryExecution().executedPlan().toString()  # whole rows would be shuffled
