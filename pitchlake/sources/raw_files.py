@@ -93,7 +93,8 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
     carry any envelope fields; every field is kept, NULLs and non-ASCII text
     included. Each stamp goes to exactly one task and one file, named
     ``<path>/snapshot=<stamp>/part-*``, one envelope a line, so no task ever holds a whole poll
-    in memory. An empty input writes no file. With ``encoded``, that column already holds each
+    in memory. The stamps are dealt over ``spark.sql.shuffle.partitions`` tasks at least, so that a task's share
+    does not depend on the number of cores. An empty input writes no file. With ``encoded``, that column already holds each
     envelope's JSON text.
     """
     cols = envelopes.columns
@@ -105,7 +106,8 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
         body = [c for c in cols if c not in ("source_file", "snapshot")]
         text = json_encode(F.struct(*body))
     in_file = Window.partitionBy("snapshot").orderBy("envelope")
-    lines = (by_partition_value(envelopes.select(stamp.alias("snapshot"), text.alias("envelope")), "snapshot")
+    tasks = int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = (by_partition_value(envelopes.select(stamp.alias("snapshot"), text.alias("envelope")), "snapshot", tasks)
              .select("*", F.row_number().over(in_file).alias("line"), F.lead("snapshot").over(in_file).isNull().alias("last")))
     value = F.concat(F.when(F.col("line") == 1, "[").otherwise(","), "envelope", F.when(F.col("last"), "]").otherwise(""))
     (lines.sortWithinPartitions("snapshot", "line").select("snapshot", value.alias("value"))

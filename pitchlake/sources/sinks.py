@@ -59,13 +59,13 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
         df.write.mode("append").parquet(path)
 
 
-def by_partition_value(df: DataFrame, partition_col: str) -> DataFrame:
-    """Route every value of ``partition_col`` to exactly one of the cluster's tasks.
+def by_partition_value(df: DataFrame, partition_col: str, least_tasks: int = 1) -> DataFrame:
+    """Route every value of ``partition_col`` to exactly one of the cluster's tasks, or of ``least_tasks`` if that is more.
 
     The explicit task count keeps adaptive execution from merging the (often
     tiny) shuffle into one task, so many partitions are still written in parallel.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, least_tasks), partition_col)
 
 
 def _routed(df: DataFrame, partition_col: str, one_file: bool) -> DataFrame:

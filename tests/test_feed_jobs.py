@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.operators import quality
-from pitchlake.plans import jobs
+from pitchlake.plans import ingest, jobs
 from pitchlake.session import work_dir
 from pitchlake.sources import sinks
 from tests.test_plans import plan
@@ -177,3 +177,19 @@ def test_duplicate_audit_compares_digests(spark):
     audit = quality.duplicate_envelope_audit(feed)
     assert rows(audit.select("copies", "identical", "match_rows")) == [(2, True, 4), (3, False, 3)]
     assert "min(struct(" not in audit._jdf.queryExecution().executedPlan().toString()  # whole rows would be shuffled
+
+
+def test_poll_envelopes_are_dealt_over_tasks(spark, tmp_path, monkeypatch):
+    responses = spark.range(40, numPartitions=1).selectExpr(
+        "concat('r', id) as response_id", "'BSA' as competition_code", "2024 as season", "200 as status_code",
+        "timestamp_seconds(1710000000 + 3600 * id) as fetched_at", """'{"matches": [{"id": 1}]}' as body""")
+    responses.write.parquet(str(tmp_path / "api_responses.parquet"))
+    kept, land = [], ingest.land_polls
+
+    def seen(envelopes, path):
+        kept.append(envelopes.rdd.getNumPartitions())
+        land(envelopes, path)
+
+    monkeypatch.setattr(ingest, "land_polls", seen)
+    assert jobs.poll_ingest(spark, str(tmp_path)).count() == 40
+    assert kept == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
