@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
-from pitchlake.operators.enrich import league_enrich
+from pitchlake.operators.enrich import broadcast_if_small, league_enrich
 from pitchlake.operators.latest import latest_per_key
 from pitchlake.operators.matches import flat_matches
 from pitchlake.operators.merge import newer_rows
@@ -31,7 +31,7 @@ def repair_bronze(spark: SparkSession, path: str) -> DataFrame:
     if not repeated.isEmpty():
         bronze = sinks.read_back(spark, path)
         later = ~F.col("ingestion_ts").eqNullSafe(F.col("first_ts"))
-        kept = bronze.join(repeated, (bronze.source_file == repeated.source_file) & later, "left_anti")
+        kept = bronze.join(broadcast_if_small(repeated), (bronze.source_file == repeated.source_file) & later, "left_anti")
         sinks.overwrite_staged(spark, kept, path, "business_day")
     return report
 

@@ -70,3 +70,24 @@ def test_a_day_that_lost_its_only_match_has_no_statistics(spark):
     feed = envelopes(spark, envelope("20240318_050000", match(1, 1, 1, kickoff="2024-03-16T18:00:00Z")))
     repairs.repair_late_results(spark, feed, leagues(spark), lake, RUN)
     assert rows(sinks.read_back(spark, lake.gold).select("match_day")) == [(DAY + datetime.timedelta(days=1),)]
+
+
+def test_bronze_repair_shuffles_the_matches_once(spark, monkeypatch):
+    path = Lakehouse(work_dir(spark, "repair-plan")).bronze
+    for hour in ("12", "23"):
+        run = medallion.bronze_rows(envelopes(spark, envelope("20240315_050000", match(1))), f"2024-03-15T{hour}:00:00Z")
+        sinks.append(run, path, ["business_day"])
+    plans, write = [], sinks.overwrite_staged
+
+    def seen(session, df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(session, df, *args, **options)
+
+    monkeypatch.setattr(sinks, "overwrite_staged", seen)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table of many files
+    try:
+        repairs.repair_bronze(spark, path)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert sinks.read_back(spark, path).count() == 1
