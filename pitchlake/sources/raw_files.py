@@ -12,17 +12,21 @@ files were landed by another writer under their natural names.
 """
 
 import datetime
+import os
+from urllib.parse import quote
 
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake import config, schemas
 from pitchlake.functions import json_encode, stamp_day
-from pitchlake.sources.sinks import by_partition_value
+from pitchlake.sources.sinks import by_partition_value, is_new_mounted, new_folder
 from pitchlake.sources.tables import is_missing_path
 
 _STAMP_IN_PATH = r"(?:snapshot=|matches_data_)(\d{8}_\d{6})"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a partition value
 
 
 def source_file_from_path(path) -> Column:
@@ -96,6 +100,9 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
     in memory. The stamps are dealt over ``spark.sql.shuffle.partitions`` tasks at least, so that a task's share
     does not depend on the number of cores. An empty input writes no file. With ``encoded``, that column already holds each
     envelope's JSON text.
+
+    A new folder on a file system that is mounted on every machine is written with plain file operations: there, Spark's writers
+    start a process for every folder and file that they make.
     """
     cols = envelopes.columns
     stamp = (F.col("snapshot") if "snapshot" in cols
@@ -105,10 +112,51 @@ def land_raw_json(envelopes: DataFrame, path: str, mode: str = "errorifexists",
     else:
         body = [c for c in cols if c not in ("source_file", "snapshot")]
         text = json_encode(F.struct(*body))
+    spark = envelopes.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    polls = by_partition_value(envelopes.select(stamp.alias("snapshot"), text.alias("envelope")), "snapshot", tasks)
+    if mode == "errorifexists" and is_new_mounted(spark, path):
+        with new_folder(spark, path) as folder:
+            _write_polls(polls.sortWithinPartitions("snapshot", "envelope"), folder)
+        return
     in_file = Window.partitionBy("snapshot").orderBy("envelope")
-    tasks = int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = (by_partition_value(envelopes.select(stamp.alias("snapshot"), text.alias("envelope")), "snapshot", tasks)
-             .select("*", F.row_number().over(in_file).alias("line"), F.lead("snapshot").over(in_file).isNull().alias("last")))
+    lines = polls.select("*", F.row_number().over(in_file).alias("line"), F.lead("snapshot").over(in_file).isNull().alias("last"))
     value = F.concat(F.when(F.col("line") == 1, "[").otherwise(","), "envelope", F.when(F.col("last"), "]").otherwise(""))
     (lines.sortWithinPartitions("snapshot", "line").select("snapshot", value.alias("value"))
      .write.mode(mode).partitionBy("snapshot").option("compression", "none").text(path))
+
+
+def _write_polls(polls: DataFrame, folder: str) -> None:
+    """Write each snapshot's ``envelope`` texts, which lie together, as one file under the mounted ``folder``.
+
+    A file gets its name once it is complete, so a task that is run again replaces it.
+    """
+
+    def write(batches):
+        attempt = TaskContext.get().taskAttemptId()
+        snapshot = out = None
+
+        def finish():
+            out.write(b"]\n")
+            out.close()
+            os.replace(out.name, os.path.join(os.path.dirname(out.name), "part-00000.json"))
+
+        for batch in batches:
+            for stamp, envelope in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if out is None or stamp != snapshot:
+                    if out:
+                        finish()
+                    snapshot = stamp
+                    target = os.path.join(folder, f"snapshot={quote(stamp or NO_VALUE, safe='')}")
+                    os.makedirs(target, exist_ok=True)
+                    out = open(os.path.join(target, f".part-{attempt}"), "wb")
+                    out.write(b"[")
+                else:
+                    out.write(b",")
+                out.write(envelope.as_buffer())
+                out.write(b"\n")
+        if out:
+            finish()
+        yield from ()
+
+    polls.select("snapshot", F.col("envelope").cast("binary")).mapInArrow(write, "written int").count()

@@ -17,6 +17,7 @@ These writers assume a single writer per table.
 
 import datetime
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +144,31 @@ def _swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
     return aside.toString() if had_table else None
 
 
+def _file_system(spark: SparkSession, path: str):
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return to_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
+
+
+def is_new_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is at ``path`` yet, and it lies on a mounted file system rather than in a store that only Spark reaches."""
+    fs, to_path = _file_system(spark, path)
+    return fs.getUri().getScheme() == "file" and not fs.exists(to_path)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, path: str):
+    """A mounted folder to fill with files; it becomes ``path`` when the block ends, and is dropped if the block fails."""
+    staging = _staging_path(path)
+    fs, to_path = _file_system(spark, staging)
+    fs.mkdirs(to_path)
+    try:
+        yield fs.makeQualified(to_path).toUri().getPath()
+        _swap_in(spark, staging, path)
+    except Exception:
+        _drop_own_dir(spark, staging)
+        raise
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
                        values: list, staged: bool = True, one_file: bool = True) -> None:
     """Replace the partitions ``values`` of the table at ``path`` with the rows of ``df``.

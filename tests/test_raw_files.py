@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,3 +115,28 @@ def test_schema_scan_drops_undeclared_fields(spark, small_dir):
     assert '"utcDate"' in text and "matchday" not in text and "lastUpdated" not in text
     assert set(scan.columns) == {"source_file", "competition_code", "extraction_date", "season", "matches"}
     assert [f.name for f in schemas.MATCH.fields][:3] == ["id", "utcDate", "status"]
+
+
+def test_landing_makes_one_file_per_poll_and_nothing_else(spark):
+    """Each further file or checksum costs a process on a local disk."""
+    # Envelopes made up for the test: two in one poll, one in another.
+    rows = [("20240101_050000", '{"season":1}'), ("20240101_050000", '{"season":null}'), ("20240102_050000", '{"competition_code":"Ã"}')]
+    path = work_dir(spark, "test-landing-files")
+    land_raw_json(spark.createDataFrame(rows, "snapshot string, envelope string"), path, encoded="envelope")
+    found = {os.path.relpath(os.path.join(d, f), path.removeprefix("file:")): open(os.path.join(d, f), encoding="utf-8").read()
+             for d, _, files in os.walk(path.removeprefix("file:")) for f in files}
+    assert found == {"snapshot=20240101_050000/part-00000.json": '[{"season":1}\n,{"season":null}\n]\n',
+                     "snapshot=20240102_050000/part-00000.json": '[{"competition_code":"Ã"}\n]\n'}
+
+
+def test_failed_landing_leaves_no_folder_and_an_existing_one_is_refused(spark):
+    path = work_dir(spark, "test-landing-fails")
+    rows = spark.createDataFrame([("20240101_050000", "{}")], "snapshot string, envelope string")
+    with pytest.raises(PySparkException):
+        land_raw_json(rows.withColumn("envelope", F.raise_error(F.lit("broken"))), path, encoded="envelope")
+    assert not os.path.exists(path.removeprefix("file:"))
+    land_raw_json(rows, path, encoded="envelope")
+    with pytest.raises(AnalysisException):
+        land_raw_json(rows, path, encoded="envelope")
+    land_raw_json(rows, path, "append", encoded="envelope")
+    assert read_raw_json(spark, path).count() == 2
