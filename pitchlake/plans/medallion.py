@@ -285,8 +285,11 @@ def backfill_days(spark: SparkSession, envelopes: DataFrame, leagues: DataFrame,
     counts = id_drop_counts(flat.filter(F.col("match_day") == F.col("file_day"))).first()
     report.null_ids, report.oversized_ids = counts["null_ids"], counts["oversized_ids"]
     per_day = silver_rows(flat, leagues, run_ts, extra or (), per_day=True).checkpoint()
-    newest = latest_per_key(per_day, "match_id", ["snapshot_ts"])
-    upsert_silver(spark, lake.silver, newest, guard=True)
+    newest = latest_per_key(per_day, "match_id", ["snapshot_ts"]).persist()    # the upsert reads it twice
+    try:
+        upsert_silver(spark, lake.silver, newest, guard=True)
+    finally:
+        newest.unpersist()
     gold = daily_league_stats(per_day).select(*schemas.GOLD_COLUMNS)
     sinks.replace_partitions(spark, gold, lake.gold, "match_day", days, staged=False)
     return report

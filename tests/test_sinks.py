@@ -78,3 +78,14 @@ def test_overwrite_staged_may_read_its_own_target(spark):
     sinks.overwrite_staged(spark, current.withColumn("total_matches", F.col("total_matches") * 10)
                            .select("league_name", "match_day", "total_matches"), path, "match_day")
     assert sorted(r.total_matches for r in sinks.read_back(spark, path).collect()) == [10, 20]
+
+
+def test_staged_rows_are_shuffled_once(spark, monkeypatch):
+    """Large tables were once dealt out by partition twice: into the staging copy, and from there into the table."""
+    dealt, deal = [], sinks._routed
+    monkeypatch.setattr(sinks, "_routed", lambda *args: dealt.append(args) or deal(*args))
+    path = work_dir(spark, "test-one-shuffle")
+    rows = spark.createDataFrame([(1, D1), (2, D2)], "id int, day date")
+    sinks.replace_partitions(spark, rows, path, "day", [D1, D2], one_file=False)
+    assert len(dealt) == 1
+    assert spark_rows(sinks.read_back(spark, path).select("id")) == [(1,), (2,)]
