@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -125,6 +126,33 @@ def test_training_sequences_are_what_the_written_shards_hold(spark, data_dir, mo
     assert token_shards.shard_rows(spark, str(tmp_path), 0).count() == 0
 
 
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_shards_are_written_in_passes_that_leave_no_shuffle_files(spark, tmp_path, monkeypatch):
+    texts = [t for t in ODD_TEXTS if t is None or len(t) < 1000] * 20
+    args = _texts(spark, texts), queries.tokenizer(), queries.END_OF_TEXT
+    write, before = token_shards.write_shards, []
+
+    def write_pass(ordered, folder):
+        before.append(_shuffle_files(spark))
+        return write(ordered, folder)
+
+    monkeypatch.setattr(token_shards, "write_shards", write_pass)
+    folder = str(tmp_path / "shards")
+    n_shards = token_shards.write_training_order(*args, folder, length=16, per_shard=10, key=7)
+    deadline = time.monotonic() + 30
+    while not _shuffle_files(spark) <= before[0] and time.monotonic() < deadline:
+        time.sleep(0.1)  # Spark removes them in the background
+    assert len(before) == token_shards.PASSES and _shuffle_files(spark) <= before[0]
+    rows = token_shards.training_order(*args, length=16, per_shard=10, key=7).collect()
+    assert rows == token_shards.shard_rows(spark, folder, n_shards, length=16, per_shard=10).collect()
+    assert n_shards == rows[-1].shard + 1 > token_shards.PASSES
+    assert token_shards.write_training_order(args[0].limit(0), *args[1:], folder) == 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 1000, 4097])
 def test_slots_are_a_permutation(size):
     slots = token_shards.permute(np.arange(size), size, key=3)
